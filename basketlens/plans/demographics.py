@@ -75,14 +75,10 @@ def buyers_by_gender_and_age(log: DataFrame, info: DataFrame, day: str = codes.S
     )
 
 
-def buyers_by_gender_per_day(log: DataFrame, info: DataFrame) -> DataFrame:
-    """Distinct buyers who are men and women on every day with a purchase.
-
-    A day is the stored time_stamp text, exactly; NULL days are left out.
-    Each purchase day gets both labels, 0 when nobody of that gender bought.
-    """
-    purchases = filters.with_action(log, codes.PURCHASE).where(F.col("time_stamp").isNotNull())
-    day_users = purchases.select("time_stamp", "user_id").distinct()
+def gender_counts_per_day(day_users: DataFrame, info: DataFrame) -> DataFrame:
+    """Distinct buyers per day and gender from distinct (time_stamp, user_id)
+    buyer rows; every day gets both labels, 0 when nobody of that gender
+    bought."""
     counts = (
         day_users.join(cohorts.profile_genders(info), "user_id")
         .groupBy("time_stamp", "gender")
@@ -102,6 +98,16 @@ def buyers_by_gender_per_day(log: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
+def buyers_by_gender_per_day(log: DataFrame, info: DataFrame) -> DataFrame:
+    """Distinct buyers who are men and women on every day with a purchase.
+
+    A day is the stored time_stamp text, exactly; NULL days are left out.
+    Each purchase day gets both labels, 0 when nobody of that gender bought.
+    """
+    purchases = filters.with_action(log, codes.PURCHASE).where(F.col("time_stamp").isNotNull())
+    return gender_counts_per_day(purchases.select("time_stamp", "user_id").distinct(), info)
+
+
 def age_band_engagement(log: DataFrame, info: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
     """The day's events and distinct users per age band and action code.
 

@@ -70,6 +70,7 @@ LOADED_SCHEMA = T.StructType(
     + list(schemas.USER_LOG.fields)
 )
 QUARANTINE_SCHEMA = schemas.LOG_LINES
+LOG_LINES_INPUT = schemas.LOG_LINES
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
