@@ -72,3 +72,8 @@ def materialise(df):
     the scan twice, and a lost executor does not recompute the plan."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -38,6 +38,22 @@ def log_stream(
     return reader.parquet(source_dir)
 
 
+def table_stream(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """An input table read as a stream: ``<data_dir>/<name>.parquet`` when it
+    is a single file, or the Parquet files inside it when it is a folder
+    that deliveries are added to."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if storage.is_directory(spark, path):
+        return log_stream(spark, path, "*.parquet", max_files_per_trigger, schema)
+    return log_stream(spark, data_dir, f"{name}.parquet", max_files_per_trigger, schema)
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each micro-batch under its batch id."""
 

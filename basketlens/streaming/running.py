@@ -23,7 +23,7 @@ from basketlens.functions import codes
 from basketlens.functions.columns import count_when
 from basketlens.operators import cohorts, filters, ranking
 from basketlens.plans import demographics
-from basketlens.sources import log_lines, storage, tables
+from basketlens.sources import log_lines, schemas, storage, tables
 from basketlens.streaming import changelog
 
 _L = T.LongType()
@@ -107,6 +107,14 @@ def seller_daily_engagement_from_state(state: DataFrame) -> DataFrame:
 # Runs over a source folder ---------------------------------------------------
 
 
+def _log(spark: SparkSession, data_dir: str, pattern: str | None) -> DataFrame:
+    """The arriving log: files matching ``pattern`` in data_dir, or the
+    user_log table of data_dir when no pattern is given."""
+    if pattern:
+        return changelog.log_stream(spark, data_dir, pattern)
+    return changelog.table_stream(spark, data_dir, "user_log", schemas.USER_LOG)
+
+
 def _locations(spark: SparkSession, data_dir: str, name: str, root: str | None):
     base = root or storage.job_path(spark, data_dir, "streams", name)
     return f"{base}/changes", f"{base}/checkpoint"
@@ -118,62 +126,62 @@ def _run_state(spark, stream_df, name, data_dir, root, keys, schema) -> DataFram
     return changelog.current(spark, changes, keys, schema)
 
 
-def run_hot_items(spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "user_log.parquet") -> DataFrame:
+def run_hot_items(spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None) -> DataFrame:
     """Day-1111 hot items kept current over arriving log rows."""
-    stream = hot_item_counts_stream(changelog.log_stream(spark, data_dir, pattern))
+    stream = hot_item_counts_stream(_log(spark, data_dir, pattern))
     counts = _run_state(spark, stream, "hot_items", data_dir, root, ["item_id"], ITEM_COUNTS)
     return hot_items_from_counts(counts)
 
 
 def run_young_sellers(
-    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "user_log.parquet"
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Day-1111 young-user seller ranking over arriving rows, profiles fixed."""
     info = tables.user_info(spark, data_dir)
-    stream = young_seller_counts_stream(changelog.log_stream(spark, data_dir, pattern), info)
+    stream = young_seller_counts_stream(_log(spark, data_dir, pattern), info)
     counts = _run_state(spark, stream, "young_sellers", data_dir, root, ["seller_id"], SELLER_COUNTS)
     return young_sellers_from_counts(counts)
 
 
 def run_item_day_counts(
-    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "user_log.parquet"
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Engagement counts per (day, item), late rows updating past days."""
-    stream = item_day_counts_stream(changelog.log_stream(spark, data_dir, pattern))
+    stream = item_day_counts_stream(_log(spark, data_dir, pattern))
     return _run_state(spark, stream, "item_day_counts", data_dir, root, ["time_stamp", "item_id"], ITEM_DAY_COUNTS)
 
 
 def run_day_buyers_by_gender(
-    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "user_log.parquet"
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Distinct buyers per day and gender as purchases arrive, profiles fixed."""
-    stream = day_buyers_stream(changelog.log_stream(spark, data_dir, pattern))
+    stream = day_buyers_stream(_log(spark, data_dir, pattern))
     state = _run_state(spark, stream, "day_buyers", data_dir, root, ["time_stamp", "user_id"], DAY_BUYERS)
     return buyers_by_gender_per_day_from_state(state, tables.user_info(spark, data_dir))
 
 
 def run_daily_action_counts(
-    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "user_log.parquet"
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Events and distinct users per (day, action) as the log arrives."""
-    stream = day_action_users_stream(changelog.log_stream(spark, data_dir, pattern))
+    stream = day_action_users_stream(_log(spark, data_dir, pattern))
     keys = ["time_stamp", "action_type", "user_id"]
     state = _run_state(spark, stream, "day_action_users", data_dir, root, keys, DAY_ACTION_USERS)
     return daily_action_counts_from_state(state)
 
 
 def run_seller_daily_engagement(
-    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "user_log.parquet"
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Per-seller, per-day engagement for live dashboards."""
-    stream = seller_day_users_stream(changelog.log_stream(spark, data_dir, pattern))
+    stream = seller_day_users_stream(_log(spark, data_dir, pattern))
     keys = ["seller_id", "time_stamp", "user_id"]
     state = _run_state(spark, stream, "seller_day_users", data_dir, root, keys, SELLER_DAY_USERS)
     return seller_daily_engagement_from_state(state)
 
 
 def run_load_log_lines(
-    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = "log_lines.parquet"
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Loads raw log lines continuously into the typed log, quarantining
     unusable lines. Each micro-batch writes under its batch id, so a replay
@@ -181,7 +189,11 @@ def run_load_log_lines(
     which input was consumed."""
     base = root or storage.job_path(spark, data_dir, "streams", "load_log_lines")
     typed, quarantine, checkpoint = f"{base}/typed", f"{base}/quarantine", f"{base}/checkpoint"
-    lines = changelog.log_stream(spark, data_dir, pattern, schema=log_lines.LOG_LINES_INPUT)
+    lines = (
+        changelog.log_stream(spark, data_dir, pattern, schema=log_lines.LOG_LINES_INPUT)
+        if pattern
+        else changelog.table_stream(spark, data_dir, "log_lines", log_lines.LOG_LINES_INPUT)
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = log_lines.parse_lines(batch).persist()
