@@ -37,7 +37,9 @@ def read_log_by_day(spark: SparkSession, table_path: str, day: str | None = None
     (partition pruning) and only rows whose text equals the day are kept."""
     df = spark.read.schema(_BY_DAY_SCHEMA).parquet(table_path)
     if day is not None:
-        df = df.where((F.col(DAY_PARTITION) == F.lit(day)) & (F.col("time_stamp") == F.lit(day)))
+        # An empty day text is stored in the default (NULL) folder.
+        folder = F.col(DAY_PARTITION).isNull() if day == "" else F.col(DAY_PARTITION) == F.lit(day)
+        df = df.where(folder & (F.col("time_stamp") == F.lit(day)))
     return df.select(*schemas.LOG_COLUMNS)
 
 
