@@ -201,14 +201,33 @@ def _train_matrix(spark, data_dir, corrected=False) -> DataFrame:
     return storage.materialise(features.train_matrix(log_df, info, train, corrected))
 
 
+def train_and_score_matrices(log_df, info, train, to_score, corrected: bool = False):
+    """Builds the training matrix and the matrix of the pairs to score in
+    one pass: the two pair lists are stacked, meet the feature aggregates
+    once, and the result is checkpointed and split again."""
+    stacked = train.select(
+        "user_id", "merchant_id", "label", F.lit(None).cast("double").alias("prob"), F.lit(True).alias("is_train")
+    ).unionByName(
+        to_score.select(
+            "user_id",
+            "merchant_id",
+            F.lit(None).cast("int").alias("label"),
+            (F.col("prob") if "prob" in to_score.columns else F.lit(None)).cast("double").alias("prob"),
+            F.lit(False).alias("is_train"),
+        )
+    )
+    both = storage.materialise(features.feature_matrix(stacked, log_df, info, train, corrected))
+    cols = features.feature_columns(corrected)
+    train_m = both.where(F.col("is_train")).select("user_id", "merchant_id", "label", *cols)
+    score_m = both.where(~F.col("is_train")).select("user_id", "merchant_id", "prob", *cols)
+    return train_m, score_m
+
+
 def _score_test_pairs(spark, data_dir, classifier, name, out_path, report_counts=False) -> DataFrame:
     log_df, info, train = _inputs(spark, data_dir)
-    train_m = storage.materialise(features.train_matrix(log_df, info, train))
-    test_m = storage.materialise(
-        features.test_matrix(log_df, info, tables.test_pairs(spark, data_dir), train)
-    )
-    model = fit_pipeline(train_m, classifier)
-    predictions = storage.materialise(predict(model, test_m))
+    train_m, test_m = train_and_score_matrices(log_df, info, train, tables.test_pairs(spark, data_dir))
+    fitted = fit_pipeline(train_m, classifier)
+    predictions = storage.materialise(predict(fitted, test_m))
     path = out_path or storage.job_path(spark, data_dir, "predictions", name)
     sinks.write_csv(predictions, path)
     if report_counts:
@@ -283,12 +302,11 @@ def score_new_buyer_pairs(spark: SparkSession, data_dir: str, table_path: str |
     """Scores every pair with a purchase on the sale day, not only the given
     test pairs, with the weighted logistic model; writes them as a table."""
     log_df, info, train = _inputs(spark, data_dir)
-    train_m = storage.materialise(features.train_matrix(log_df, info, train))
     candidates = activity.new_buyer_pairs(log_df).select("user_id", "merchant_id")
-    cand_m = storage.materialise(features.feature_matrix(candidates, log_df, info, train))
-    model = fit_pipeline(train_m, logistic())
+    train_m, cand_m = train_and_score_matrices(log_df, info, train, candidates)
+    fitted = fit_pipeline(train_m, logistic())
     path = table_path or storage.job_path(spark, data_dir, "tables", "new_buyer_scores")
-    sinks.write_table(predict(model, cand_m), path)
+    sinks.write_table(predict(fitted, cand_m), path)
     return spark.read.parquet(path)
 
 

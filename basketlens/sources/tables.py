@@ -22,8 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads an input that arrives in fewer scan splits than twice the
+    cluster's cores over that many partitions, hashed on ``keys``.
+
+    A Parquet row group cannot be split, so a small table stored in one or
+    two row groups would otherwise run every scan-side step (filters,
+    partial aggregation, distinct expansion) in one or two tasks. Hashing
+    on well-spread keys avoids the row sort a round-robin split needs to
+    stay deterministic on retry. Large inputs already come in many splits
+    and are returned as they are, without a shuffle.
+    """
+    target = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df
+
+
 def user_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "user_log")
+    """The behaviour log, the one large fact table, spread over all cores."""
+    return spread(read_table(spark, data_dir, "user_log"), "user_id", "item_id")
 
 
 def user_info(spark: SparkSession, data_dir: str) -> DataFrame:
