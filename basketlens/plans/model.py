@@ -257,6 +257,13 @@ def repeat_buyer_scoring_forest(spark: SparkSession, data_dir: str, out_path: st
     return _score_test_pairs(spark, data_dir, random_forest(), "forest", out_path)
 
 
+def repeat_buyer_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test pairs the weighted logistic model scores at or above
+    0.5 and below it: the quick sanity figure printed after each scoring."""
+    predictions = repeat_buyer_scoring(spark, data_dir)
+    return prediction_counts(predictions)
+
+
 HOLDOUT_SHARE = 0.2
 
 
