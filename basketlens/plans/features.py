@@ -95,43 +95,69 @@ def user_features(log: DataFrame, corrected: bool = False) -> DataFrame:
     dedication columns that all equal the purchase count. Corrected:
     purchase_rate (purchases / all rows) and the distinct brands (NULL
     counting as one), sellers and categories bought.
+
+    Row and purchase totals come from one count-only aggregation; the
+    corrected distinct counts run over purchase rows alone, so only those
+    go through the distinct expansion.
     """
     buy = _is(codes.PURCHASE)
-    if corrected:
-        aggs = [
-            F.count("*").alias("n_rows"),
-            count_when(buy).alias("n_buys"),
-            distinct_with_null(F.col("brand_id"), buy).alias("dedicated_on_brand"),
-            distinct_with_null(F.col("seller_id"), buy).alias("dedicated_on_seller"),
-            distinct_with_null(F.col("cat_id"), buy).alias("dedicated_on_cat"),
-        ]
-        first = ratio(F.col("n_buys"), F.col("n_rows")).alias("purchase_rate")
-        rest = ["dedicated_on_brand", "dedicated_on_seller", "dedicated_on_cat"]
-    else:
-        aggs = [F.count("*").alias("n_rows"), count_when(buy).alias("n_buys")]
-        first = ratio(F.col("n_rows"), F.col("n_buys")).alias("logs_per_purchase")
-        rest = [F.col("n_buys").alias(c) for c in ("dedicated_on_brand", "dedicated_on_seller", "dedicated_on_cat")]
-    return log.groupBy("user_id").agg(*aggs).where(F.col("n_buys") > 0).select("user_id", first, *rest)
+    totals = (
+        log.groupBy("user_id")
+        .agg(F.count("*").alias("n_rows"), count_when(buy).alias("n_buys"))
+        .where(F.col("n_buys") > 0)
+    )
+    if not corrected:
+        return totals.select(
+            "user_id",
+            ratio(F.col("n_rows"), F.col("n_buys")).alias("logs_per_purchase"),
+            *[F.col("n_buys").alias(c) for c in ("dedicated_on_brand", "dedicated_on_seller", "dedicated_on_cat")],
+        )
+    bought = (
+        filters.with_action(log, codes.PURCHASE)
+        .groupBy("user_id")
+        .agg(
+            distinct_with_null(F.col("brand_id")).alias("dedicated_on_brand"),
+            distinct_with_null(F.col("seller_id")).alias("dedicated_on_seller"),
+            distinct_with_null(F.col("cat_id")).alias("dedicated_on_cat"),
+        )
+    )
+    return totals.join(bought, "user_id").select(
+        "user_id",
+        ratio(F.col("n_buys"), F.col("n_rows")).alias("purchase_rate"),
+        "dedicated_on_brand",
+        "dedicated_on_seller",
+        "dedicated_on_cat",
+    )
 
 
 def merchant_features(log: DataFrame, train_pairs: DataFrame) -> DataFrame:
     """Per merchant: purchases (seller_size), label-1 training pairs
     (old_customer), and the distinct items, categories and brands sold
     (a NULL brand counting as one). Merchants from either side appear; every
-    missing count is 0."""
-    buy = _is(codes.PURCHASE)
-    sales = log.groupBy(F.col("seller_id").alias("merchant_id")).agg(
-        count_when(buy).alias("seller_size"),
-        distinct_with_null(F.col("item_id"), buy).alias("sell_item"),
-        distinct_with_null(F.col("cat_id"), buy).alias("sell_cate"),
-        distinct_with_null(F.col("brand_id"), buy).alias("sell_brand"),
+    missing count is 0.
+
+    The sales figures aggregate purchase rows only; the full set of sellers
+    comes from a one-column distinct over the log, which combines on the
+    map side down to one row per seller and task.
+    """
+    sellers = log.select(F.col("seller_id").alias("merchant_id")).distinct()
+    sales = (
+        filters.with_action(log, codes.PURCHASE)
+        .groupBy(F.col("seller_id").alias("merchant_id"))
+        .agg(
+            F.count("*").alias("seller_size"),
+            distinct_with_null(F.col("item_id")).alias("sell_item"),
+            distinct_with_null(F.col("cat_id")).alias("sell_cate"),
+            distinct_with_null(F.col("brand_id")).alias("sell_brand"),
+        )
     )
     repeat = (
         filters.with_label(train_pairs, 1)
         .groupBy("merchant_id")
         .agg(F.count("*").alias("old_customer"))
     )
-    both = sales.join(repeat, "merchant_id", "full_outer")
+    merchants = sellers.unionByName(repeat.select("merchant_id")).distinct()
+    both = merchants.join(sales, "merchant_id", "left").join(repeat, "merchant_id", "left")
     return both.select(
         "merchant_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MERCHANT_FEATURES],
