@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,28 +45,41 @@ def read_log_by_day(spark: SparkSession, table_path: str, day: str | None = None
     return df.select(*schemas.LOG_COLUMNS)
 
 
-def replace_with_day(
-    spark: SparkSession, table_path: str, staging_path: str, day: str = codes.SALE_DAY
+def overwrite_from_itself(
+    spark: SparkSession,
+    table_path: str,
+    staging_path: str,
+    query: Callable[[DataFrame], DataFrame],
+    schema: T.StructType = schemas.USER_LOG,
 ) -> DataFrame:
-    """Replaces a stored log table with its rows of one day.
-
-    The day's rows are staged first, and the table is overwritten from the
-    staged copy; the staged copy is removed only after the overwrite
-    succeeds. If an earlier run stopped after staging, its finished staged
-    copy is the source (the table may already be half replaced), and it is
-    left in place for the operator to remove. Running again gives the same
-    content.
+    """Replaces a Parquet table with a query over that same table.
+
+    Spark cannot overwrite a table it is reading, so the query's result is
+    staged first and the table is overwritten from the staged copy; the
+    staged copy is removed only after the overwrite succeeds. If an earlier
+    run stopped after staging, its finished staged copy is the source (the
+    table may already be half replaced) and it is left in place for the
+    operator to remove. Running again gives the same content whenever the
+    query is idempotent, as a filter is.
     """
     staged_now = False
     if not storage.is_complete(spark, staging_path):
-        current = spark.read.schema(schemas.USER_LOG).parquet(table_path)
-        sinks.write_table(filters.on_day(current, day), staging_path)
+        current = spark.read.schema(schema).parquet(table_path)
+        sinks.write_table(query(current), staging_path)
         staged_now = True
-    staged = spark.read.schema(schemas.USER_LOG).parquet(staging_path)
+    staged = spark.read.schema(schema).parquet(staging_path)
     sinks.write_table(staged, table_path)
     if staged_now:
         storage.delete_path(spark, staging_path)
-    return spark.read.schema(schemas.USER_LOG).parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def replace_with_day(
+    spark: SparkSession, table_path: str, staging_path: str, day: str = codes.SALE_DAY
+) -> DataFrame:
+    """Replaces a stored log table with its rows of one day (see
+    :func:`overwrite_from_itself`)."""
+    return overwrite_from_itself(spark, table_path, staging_path, lambda log: filters.on_day(log, day))
 
 
 # Jobs over an input folder -------------------------------------------------

@@ -57,6 +57,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return out.withColumn("usable", usable)
 
 
+def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Reads raw comma-separated log files as (file_name, line_no, line)
+    lines, ready for :func:`parse_lines`.
+
+    Each file is read whole by one task so its lines keep their order and
+    get 1-based line numbers; a task is bounded by one delivered file.
+    """
+    files = spark.read.text(path, wholetext=True)
+    # The newline that ends the last line does not start another line.
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select(
+        F.input_file_name().alias("file_name"),
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+    )
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def usable_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("usable").select(*LOADED_COLUMNS)
 

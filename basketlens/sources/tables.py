@@ -79,3 +79,23 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     with a schema for large inputs.
     """
     return spark.read.options(header=True, inferSchema=True).csv(path)
+
+
+def load_csv_table(
+    spark: SparkSession,
+    csv_path: str,
+    schema,
+    table_path: str,
+    mode: str = "append",
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Reads header-led comma-separated files with a declared schema (an
+    unparsable field reads as NULL) and appends them to a Parquet table,
+    optionally split into folders by ``partition_by`` for partition
+    pruning. Returns the table."""
+    rows = read_csv_header(spark, csv_path, schema)
+    writer = rows.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path)

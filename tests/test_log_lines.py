@@ -74,3 +74,36 @@ def test_rerun_after_stop_before_ledger_adds_nothing_twice(spark, scratch):
     ).parquet(typed)
     loaded = log_lines.load_log_lines(spark, _lines(spark), typed, quarantine, ledger)
     assert loaded.count() == 8
+
+
+def test_scan_text_files_numbers_lines(spark, scratch):
+    folder = os.path.join(scratch, "raw_drop")
+    os.makedirs(folder, exist_ok=True)
+    # A made-up delivered file with a header, a CRLF line and a blank line.
+    with open(os.path.join(folder, "drop_1.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("user_id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type\n")
+        fh.write("1,100,10,500,70,1111,2\r\n")
+        fh.write("\n")
+        fh.write("2,101,11,500,,1111,1\n")
+    lines = log_lines.scan_text_files(spark, folder)
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        (1, "user_id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type"),
+        (2, "1,100,10,500,70,1111,2\r"),
+        (3, ""),
+        (4, "2,101,11,500,,1111,1"),
+    ]
+    parsed = log_lines.usable_rows(log_lines.parse_lines(lines)).collect()
+    assert sorted((r.user_id, r.action_type) for r in parsed) == [(1, 2), (2, 1)]
+
+
+def test_load_csv_table_types_fields(spark, scratch):
+    folder = os.path.join(scratch, "csv_drop")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up profile rows; "x" is unparsable and reads as NULL.
+    with open(os.path.join(folder, "info.csv"), "w", encoding="utf-8") as fh:
+        fh.write("user_id,age_range,gender\n1,3,\n2,x,1\n")
+    from basketlens.sources import tables as input_tables
+
+    table = input_tables.load_csv_table(spark, folder, schemas.USER_INFO, os.path.join(scratch, "info_table"))
+    assert sorted(tuple(r) for r in table.collect()) == [(1, 3, None), (2, None, 1)]
