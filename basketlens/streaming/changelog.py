@@ -105,20 +105,71 @@ def start(
     )
 
 
-def current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The latest row per key among all written micro-batches."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    if not storage.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.schema(
-        T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    ).parquet(path)
+SNAPSHOT_DIR = "_snapshot"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The batch id covered by the newest finished snapshot, if any."""
+    root = f"{path}/{SNAPSHOT_DIR}"
+    if not storage.path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    covered = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and storage.is_complete(spark, f"{root}/{name}"):
+            covered.append(int(name.split("=", 1)[1]))
+    return max(covered) if covered else None
+
+
+def _latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("latest")
     )
     return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
 
 
+def current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The latest row per key: the newest snapshot, updated by the batches
+    written after it."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    changes = spark.read.schema(with_batch).parquet(path)
+    covered = _latest_snapshot(spark, path)
+    if covered is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{path}/{SNAPSHOT_DIR}/upto={covered}")
+        changes = changes.where(F.col(BATCH_COL) > covered).unionByName(
+            snapshot.withColumn(BATCH_COL, F.lit(covered).cast("long"))
+        )
+    return _latest_per_key(changes, keys, values)
+
+
+def compact(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, upto_batch: int
+) -> None:
+    """Folds every batch up to ``upto_batch`` (a batch the stream has
+    committed, so its folder is complete) into one snapshot, so reading the
+    current table no longer scans those batches. Batch folders are kept;
+    removing folded ones is left to the operator."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    changes = spark.read.schema(with_batch).parquet(path).where(F.col(BATCH_COL) <= upto_batch)
+    covered = _latest_snapshot(spark, path)
+    if covered is not None:
+        if covered >= upto_batch:
+            return
+        snapshot = spark.read.schema(schema).parquet(f"{path}/{SNAPSHOT_DIR}/upto={covered}")
+        changes = changes.where(F.col(BATCH_COL) > covered).unionByName(
+            snapshot.withColumn(BATCH_COL, F.lit(covered).cast("long"))
+        )
+    folded = _latest_per_key(changes, keys, values)
+    folded.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_DIR}/upto={upto_batch}")
+
+
 def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row written by append-style micro-batches."""
     if not storage.path_exists(spark, path):

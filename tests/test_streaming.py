@@ -76,3 +76,23 @@ def test_profiles_as_fixed_table(spark, scratch):
     assert _rows(young) == _rows(rankings.young_sellers(tables["user_log"], tables["user_info"]))
     genders = running.run_day_buyers_by_gender(spark, folder, root=f"{root}/genders")
     assert _rows(genders) == _rows(demographics.buyers_by_gender_per_day(tables["user_log"], tables["user_info"]))
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from basketlens.streaming import changelog
+
+    source = os.path.join(scratch, "compact_source")
+    root = os.path.join(scratch, "compact_state")
+    log = fixture_data.USER_LOG
+    _write_part(spark, source, "part_a", log[:9])
+    running.run_item_day_counts(spark, source, root=root, pattern="part_*")
+    changes = f"{root}/changes"
+    changelog.compact(spark, changes, ["time_stamp", "item_id"], running.ITEM_DAY_COUNTS, upto_batch=0)
+    _write_part(spark, source, "part_b", log[9:] + [log[0]])
+    after = running.run_item_day_counts(spark, source, root=root, pattern="part_*")
+    full = spark.createDataFrame(log + [log[0]], schemas.USER_LOG)
+    want = running.item_day_counts_stream(full)
+    assert _rows(after) == _rows(want)
+    changelog.compact(spark, changes, ["time_stamp", "item_id"], running.ITEM_DAY_COUNTS, upto_batch=1)
+    again = changelog.current(spark, changes, ["time_stamp", "item_id"], running.ITEM_DAY_COUNTS)
+    assert _rows(again) == _rows(want)
