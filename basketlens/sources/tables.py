@@ -33,8 +33,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     stay deterministic on retry. Large inputs already come in many splits
     and are returned as they are, without a shuffle.
     """
-    target = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = 2 * df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    if splits < target:
         return df.repartition(target, *keys) if keys else df.repartition(target)
     return df
 

@@ -79,3 +79,18 @@ def test_activity_quantiles_rank_bounds(spark, sf_mid):
         assert r.n_events in counts
         assert below <= (r.probability + 0.01) * u
         assert at_most >= (r.probability - 0.01) * u
+
+
+def test_sketches_on_tiny_and_empty_inputs(spark):
+    from tests import fixture_data
+
+    t = fixture_data.frames(spark)
+    exact = [tuple(r) for r in approx.approx_hot_items(t["user_log"]).collect()]
+    assert sorted(exact) == [(1, 100, 3), (2, 200, 3), (3, 201, 3), (4, 101, 2), (5, 300, 1)]
+    empty = t["user_log"].limit(0)
+    assert approx.approx_hot_items(empty).count() == 0
+    assert approx.approx_distinct_users_per_seller(empty).count() == 0
+    assert [tuple(r) for r in approx.approx_buyers_by_gender(empty, t["user_info"]).collect()] == [
+        ("man", 0),
+        ("woman", 0),
+    ]
