@@ -201,10 +201,16 @@ def _train_matrix(spark, data_dir, corrected=False) -> DataFrame:
     return storage.materialise(features.train_matrix(log_df, info, train, corrected))
 
 
-def train_and_score_matrices(log_df, info, train, to_score, corrected: bool = False):
+def train_and_score_matrices(log_df, info, train, to_score, corrected: bool = False, out_dir: str | None = None):
     """Builds the training matrix and the matrix of the pairs to score in
     one pass: the two pair lists are stacked, meet the feature aggregates
-    once, and the result is checkpointed and split again."""
+    once, and the result is split again.
+
+    With ``out_dir`` both matrices are written there as one table split
+    into ``is_train=true`` and ``is_train=false`` folders and read back,
+    which is where the model reads them; otherwise the stacked matrix is
+    checkpointed.
+    """
     stacked = train.select(
         "user_id", "merchant_id", "label", F.lit(None).cast("double").alias("prob"), F.lit(True).alias("is_train")
     ).unionByName(
@@ -216,19 +222,33 @@ def train_and_score_matrices(log_df, info, train, to_score, corrected: bool = Fa
             F.lit(False).alias("is_train"),
         )
     )
-    both = storage.materialise(features.feature_matrix(stacked, log_df, info, train, corrected))
+    matrix = features.feature_matrix(stacked, log_df, info, train, corrected)
+    if out_dir is None:
+        both = storage.materialise(matrix)
+    else:
+        sinks.write_table(matrix, out_dir, partition_by=["is_train"])
+        both = log_df.sparkSession.read.schema(matrix.schema).parquet(out_dir)
     cols = features.feature_columns(corrected)
     train_m = both.where(F.col("is_train")).select("user_id", "merchant_id", "label", *cols)
     score_m = both.where(~F.col("is_train")).select("user_id", "merchant_id", "prob", *cols)
     return train_m, score_m
 
 
+def score_matrices(train_m: DataFrame, score_m: DataFrame, classifier, corrected: bool = False) -> DataFrame:
+    """Fits the pipeline on the training matrix only and scores the other
+    matrix: user_id, merchant_id, prob."""
+    fitted = fit_pipeline(train_m, classifier, corrected)
+    return predict(fitted, score_m, corrected)
+
+
 def _score_test_pairs(spark, data_dir, classifier, name, out_path, report_counts=False) -> DataFrame:
     log_df, info, train = _inputs(spark, data_dir)
-    train_m, test_m = train_and_score_matrices(log_df, info, train, tables.test_pairs(spark, data_dir))
-    fitted = fit_pipeline(train_m, classifier)
-    predictions = storage.materialise(predict(fitted, test_m))
-    path = out_path or storage.job_path(spark, data_dir, "predictions", name)
+    job_dir = storage.job_path(spark, data_dir, "models", name)
+    train_m, test_m = train_and_score_matrices(
+        log_df, info, train, tables.test_pairs(spark, data_dir), out_dir=f"{job_dir}/matrices"
+    )
+    predictions = storage.materialise(score_matrices(train_m, test_m, classifier))
+    path = out_path or f"{job_dir}/predictions"
     sinks.write_csv(predictions, path)
     if report_counts:
         counts = prediction_counts(predictions)
@@ -310,10 +330,10 @@ def score_new_buyer_pairs(spark: SparkSession, data_dir: str, table_path: str |
     test pairs, with the weighted logistic model; writes them as a table."""
     log_df, info, train = _inputs(spark, data_dir)
     candidates = activity.new_buyer_pairs(log_df).select("user_id", "merchant_id")
-    train_m, cand_m = train_and_score_matrices(log_df, info, train, candidates)
-    fitted = fit_pipeline(train_m, logistic())
-    path = table_path or storage.job_path(spark, data_dir, "tables", "new_buyer_scores")
-    sinks.write_table(predict(fitted, cand_m), path)
+    job_dir = storage.job_path(spark, data_dir, "models", "new_buyer_pairs")
+    train_m, cand_m = train_and_score_matrices(log_df, info, train, candidates, out_dir=f"{job_dir}/matrices")
+    path = table_path or f"{job_dir}/scores"
+    sinks.write_table(score_matrices(train_m, cand_m, logistic()), path)
     return spark.read.parquet(path)
 
 
