@@ -32,6 +32,17 @@ def day_number(time_stamp: Column) -> Column:
     return F.when(trimmed.rlike(_WHOLE_NUMBER_TEXT), trimmed.try_cast("int"))
 
 
+def in_period(day: Column, after: int | None = None, before: int | None = None) -> Column:
+    """Whether a day number lies strictly between the bounds (either may be
+    open). A row without a day number is in no period."""
+    cond = day.isNotNull()
+    if after is not None:
+        cond = cond & (day > F.lit(after))
+    if before is not None:
+        cond = cond & (day < F.lit(before))
+    return cond
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Double division of two counts; NULL (not an error) when dividing by 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

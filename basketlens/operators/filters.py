@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions import codes
+from basketlens.functions import codes, columns
 
 
 def on_day(log: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
@@ -38,6 +38,12 @@ def purchases_on_day(log: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
     return with_action(on_day(log, day), codes.PURCHASE)
 
 
+def in_period(log: DataFrame, after: int | None = None, before: int | None = None) -> DataFrame:
+    """Rows whose day number (the day text read as a whole number) lies
+    strictly between the bounds."""
+    return log.where(columns.in_period(columns.day_number(F.col("time_stamp")), after, before))
+
+
 def fill_profile(info: DataFrame, age_range: int | None = None, gender: int | None = None) -> DataFrame:
     """Replaces unknown (NULL) age and gender codes with the given fills."""
     fills = {}

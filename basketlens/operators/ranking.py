@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_by_count(counts: DataFrame, by: str, key: str) -> DataFrame:
+    """All rows by descending ``by``, ties by ``key`` ascending (a global
+    range-partitioned sort; use :func:`top_k` when only the head is needed)."""
+    return counts.orderBy(F.col(by).desc(), F.col(key).asc())
+
+
 def top_k(counts: DataFrame, by: str, key: str, k: int = 100, rank_col: str = "rank") -> DataFrame:
     """The k rows with the largest ``by``, ties by ``key`` ascending, numbered
     1..k in that order; rank is the first column."""

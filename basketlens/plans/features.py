@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions import codes
-from basketlens.functions.columns import count_when, day_number, distinct_with_null, ratio
+from basketlens.functions.columns import count_when, day_number, distinct_with_null, in_period, ratio
 from basketlens.operators import filters
 from basketlens.sources import sinks, storage, tables
 
@@ -64,11 +64,12 @@ def pair_features(log: DataFrame, corrected: bool = False) -> DataFrame:
     """
     day = day_number(F.col("time_stamp"))
     if corrected:
-        time2 = (day > 400) & (day < 700)
-        time3 = (day > 700) & (day < 1000)
+        time2 = in_period(day, after=400, before=700)
+        time3 = in_period(day, after=700, before=1000)
     else:
-        time2 = day < 700
-        time3 = day < 1000
+        time2 = in_period(day, before=700)
+        time3 = in_period(day, before=1000)
+    time4 = in_period(day, after=1000)
     return (
         log.groupBy("user_id", "seller_id")
         .agg(
@@ -82,7 +83,7 @@ def pair_features(log: DataFrame, corrected: bool = False) -> DataFrame:
             distinct_with_null(F.col("time_stamp")).alias("browse_days"),
             count_when(time2).alias("time2"),
             count_when(time3).alias("time3"),
-            count_when(day > 1000).alias("time4"),
+            count_when(time4).alias("time4"),
         )
         .withColumnRenamed("seller_id", "merchant_id")
     )

@@ -149,3 +149,15 @@ def test_top_k_per_group_matches_brute_force(spark):
         for pos, (key, _) in enumerate(sorted(items.items(), key=lambda kv: (-kv[1], kv[0]))[:4]):
             want.add((g, pos + 1, key))
     assert got == want
+
+
+def test_period_filter_and_sort(spark):
+    from basketlens.operators import filters
+
+    data = [(1, 1, 1, 1, 1, t, 0) for t in ["0511", "511", " 0615", "0700", "0820", "1111", "", None, "x1"]]
+    log = spark.createDataFrame(data, schemas.USER_LOG)
+    got = sorted(r.time_stamp for r in filters.in_period(log, after=400, before=700).collect())
+    assert got == [" 0615", "0511", "511"]
+    assert filters.in_period(log, after=1000).count() == 1
+    counts = spark.createDataFrame([(3, 2), (1, 5), (2, 5)], "key long, n long")
+    assert [r.key for r in ranking.sort_by_count(counts, "n", "key").collect()] == [1, 2, 3]
