@@ -97,12 +97,6 @@ def gender_frame(spark: SparkSession) -> DataFrame:
     )
 
 
-def action_frame(spark: SparkSession) -> DataFrame:
-    """The four known action codes as a tiny fixed table."""
-    schema = T.StructType([T.StructField("action_type", T.IntegerType())])
-    return spark.createDataFrame([(a,) for a in KNOWN_ACTIONS], schema)
-
-
 def band_action_frame(spark: SparkSession) -> DataFrame:
     """Every (band, action) cell of the engagement grid, 7 x 4 fixed rows."""
     schema = T.StructType(

@@ -107,3 +107,16 @@ def test_load_csv_table_types_fields(spark, scratch):
 
     table = input_tables.load_csv_table(spark, folder, schemas.USER_INFO, os.path.join(scratch, "info_table"))
     assert sorted(tuple(r) for r in table.collect()) == [(1, 3, None), (2, None, 1)]
+
+
+def test_read_csv_inferred_types_columns(spark, scratch):
+    from basketlens.sources import tables as input_tables
+
+    folder = os.path.join(scratch, "csv_inferred")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up matrix rows as a delivered CSV with a header.
+    with open(os.path.join(folder, "m.csv"), "w", encoding="utf-8") as fh:
+        fh.write("user_id,merchant_id,label,ratio\n1,500,1,0.5\n2,600,0,\n")
+    df = input_tables.read_csv_inferred(spark, folder)
+    assert dict(df.dtypes) == {"user_id": "int", "merchant_id": "int", "label": "int", "ratio": "double"}
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 500, 1, 0.5), (2, 600, 0, None)]

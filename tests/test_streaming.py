@@ -96,3 +96,24 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     changelog.compact(spark, changes, ["time_stamp", "item_id"], running.ITEM_DAY_COUNTS, upto_batch=1)
     again = changelog.current(spark, changes, ["time_stamp", "item_id"], running.ITEM_DAY_COUNTS)
     assert _rows(again) == _rows(want)
+
+
+def test_long_running_query_keeps_the_table_current(spark, scratch):
+    from basketlens.streaming import changelog
+
+    source = os.path.join(scratch, "live_source")
+    root = os.path.join(scratch, "live_state")
+    _write_part(spark, source, "part_a", fixture_data.USER_LOG[:10])
+    stream = running.hot_item_counts_stream(changelog.log_stream(spark, source, "part_*"))
+    handle = changelog.start(
+        stream, "live_hot_items", changelog.batch_writer(f"{root}/changes"), f"{root}/checkpoint", "1 second"
+    )
+    try:
+        handle.processAllAvailable()
+        _write_part(spark, source, "part_b", fixture_data.USER_LOG[10:])
+        handle.processAllAvailable()
+    finally:
+        handle.stop()
+    counts = changelog.current(spark, f"{root}/changes", ["item_id"], running.ITEM_COUNTS)
+    full = spark.createDataFrame(fixture_data.USER_LOG, schemas.USER_LOG)
+    assert _rows(running.hot_items_from_counts(counts)) == _rows(rankings.hot_items(full))
