@@ -27,11 +27,13 @@ def write_log_by_day(log: DataFrame, table_path: str) -> None:
 
     The folder key is a copy of time_stamp; the column itself stays in the
     data files, so the exact text survives (an empty day and a NULL day
-    share the default folder but keep their own values). Each task writes
-    the days it holds, sorted, so no day is funnelled through one task.
+    share the default folder but keep their own values). A rebalance on the
+    day before the write lets adaptive execution pack small days into one
+    task and split the peak day over several, so each task writes a few
+    well-sized files instead of one small file per day it happens to hold.
     """
     with_day = log.select(*schemas.LOG_COLUMNS, F.col("time_stamp").alias(DAY_PARTITION))
-    sinks.write_table(with_day.sortWithinPartitions(DAY_PARTITION), table_path, [DAY_PARTITION])
+    sinks.write_table(with_day.hint("rebalance", DAY_PARTITION), table_path, [DAY_PARTITION])
 
 
 def read_log_by_day(spark: SparkSession, table_path: str, day: str | None = None) -> DataFrame:

@@ -92,8 +92,10 @@ LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
+    # Rebalance on the file so each task writes whole files' folders.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "file_name")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(path)
