@@ -44,7 +44,8 @@ def approx_buyers_by_gender(log: DataFrame, info: DataFrame, day: str = codes.SA
     return (
         codes.gender_frame(spark)
         .join(per_gender, "gender", "left")
-        .orderBy("gender_order")
+        .coalesce(1)
+        .sortWithinPartitions("gender_order")
         .select("gender_label", F.coalesce("n_buyers", F.lit(0)).cast("long").alias("n_buyers"))
     )
 

@@ -5,7 +5,8 @@ gender or band, with no fill of unknown codes. The exclusion reports count
 profile rows per gender or band after filling unknown codes, minus users the
 log shows acting without buying on the day; users with no events at all are
 kept there. Fixed label tables (two genders, seven bands) are tiny constant
-frames, so every label gets a row even when its count is 0.
+frames, so every label gets a row even when its count is 0; these few rows
+are put in label order inside one partition, which needs no range shuffle.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def buyers_by_gender(log: DataFrame, info: DataFrame, day: str = codes.SALE_DAY)
     return (
         codes.gender_frame(spark)
         .join(counts, "gender", "left")
-        .orderBy("gender_order")
+        .coalesce(1)
+        .sortWithinPartitions("gender_order")
         .select("gender_label", F.coalesce("n_buyers", F.lit(0)).cast("long").alias("n_buyers"))
     )
 
@@ -50,7 +52,8 @@ def buyers_by_age(log: DataFrame, info: DataFrame, day: str = codes.SALE_DAY) ->
     return (
         codes.age_band_frame(spark)
         .join(counts, "band_order", "left")
-        .orderBy("band_order")
+        .coalesce(1)
+        .sortWithinPartitions("band_order")
         .select("band_order", "age_band", F.coalesce("n_buyers", F.lit(0)).cast("long").alias("n_buyers"))
     )
 
@@ -65,7 +68,8 @@ def buyers_by_gender_and_age(log: DataFrame, info: DataFrame, day: str = codes.S
     return (
         codes.gender_band_frame(spark)
         .join(counts, ["gender", "band_order"], "left")
-        .orderBy("gender_order", "band_order")
+        .coalesce(1)
+        .sortWithinPartitions("gender_order", "band_order")
         .select(
             "gender_label",
             "band_order",
@@ -125,7 +129,8 @@ def age_band_engagement(log: DataFrame, info: DataFrame, day: str = codes.SALE_D
     return (
         codes.band_action_frame(spark)
         .join(cells, ["band_order", "action_type"], "left")
-        .orderBy("band_order", "action_type")
+        .coalesce(1)
+        .sortWithinPartitions("band_order", "action_type")
         .select(
             "band_order",
             "age_band",
@@ -156,7 +161,8 @@ def buyers_by_gender_by_exclusion(
     return (
         codes.gender_frame(spark)
         .join(counts, "gender")
-        .orderBy("gender_order")
+        .coalesce(1)
+        .sortWithinPartitions("gender_order")
         .select("gender_label", F.col("n_buyers").cast("long").alias("n_buyers"))
     )
 
@@ -179,7 +185,8 @@ def buyers_by_age_by_exclusion(
     return (
         codes.age_band_frame(spark)
         .join(counts, "band_order")
-        .orderBy("band_order")
+        .coalesce(1)
+        .sortWithinPartitions("band_order")
         .select("band_order", "age_band", F.col("n_buyers").cast("long").alias("n_buyers"))
     )
 
