@@ -179,12 +179,36 @@ def enrich_log_with_profile(log: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
+# Pair lists up to this many rows are broadcast to pre-filter the log: two
+# BIGINT keys per row, so at most about 32 MB before hashing.
+MAX_BROADCAST_PAIRS = 2_000_000
+
+
+def _restricted_logs(pairs: DataFrame, log: DataFrame, max_broadcast_pairs: int):
+    """The log rows the pair and user features of ``pairs`` need.
+
+    A pair list of checked, bounded size is broadcast and semi-joined into
+    the log scan, so only rows of listed pairs and users reach the feature
+    aggregations. A larger list keeps the whole log: its aggregation then
+    combines partially before the shuffle, which beats shuffling raw rows
+    for a join.
+    """
+    if pairs.count() > max_broadcast_pairs:
+        return log, log
+    pair_keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
+    users = pairs.select("user_id").distinct()
+    pair_log = log.join(F.broadcast(pair_keys), ["user_id", "seller_id"], "left_semi")
+    user_log = log.join(F.broadcast(users), "user_id", "left_semi")
+    return pair_log, user_log
+
+
 def feature_matrix(
     pairs: DataFrame,
     log: DataFrame,
     info: DataFrame,
     train_pairs: DataFrame,
     corrected: bool = False,
+    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
 ) -> DataFrame:
     """Adds the 22 features to (user_id, merchant_id) pairs.
 
@@ -195,15 +219,18 @@ def feature_matrix(
     keys. Corrected, a training row's own label is taken out of
     old_customer.
 
-    Four aggregations (profile, pair, user, merchant grains) meet the pairs
+    Pair and user features are computed only for the listed pairs and
+    users (see :func:`_restricted_logs`); merchant features need every sale
+    of the merchant and use the whole log. Four aggregations meet the pairs
     in four left joins; adaptive execution broadcasts whichever side turns
     out small at run time and splits skewed merchants otherwise.
     """
     carried = [c for c in pairs.columns if c not in ("user_id", "merchant_id")]
+    pair_log, user_log = _restricted_logs(pairs, log, max_broadcast_pairs)
     matrix = (
         pairs.join(profile_features(info), "user_id", "left")
-        .join(pair_features(log, corrected), ["user_id", "merchant_id"], "left")
-        .join(user_features(log, corrected), "user_id", "left")
+        .join(pair_features(pair_log, corrected), ["user_id", "merchant_id"], "left")
+        .join(user_features(user_log, corrected), "user_id", "left")
         .join(merchant_features(log, train_pairs), "merchant_id", "left")
     )
     zero_filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in (*PAIR_FEATURES, *MERCHANT_FEATURES)}
