@@ -1,9 +1,10 @@
 """Repeat-buyer features: per pair, per user and per merchant, and the
 22-feature matrices the model trains on and scores.
 
-Every feature uses the whole log, with no day filter. Each grain is one
-fused aggregation (Spark does not merge separate grouped aggregates over the
-same scan), so the log is read once per grain instead of once per feature.
+Every feature uses the whole log, with no day filter. The features of a
+grain are fused into as few aggregations as possible (Spark does not merge
+separate grouped aggregates over the same scan), so the log is read once or
+twice per grain instead of once per feature.
 Distinct counts treat NULL as a value and run as Spark's two-level distinct
 aggregation, which spreads a hot merchant over the shuffle by its distinct
 values; no group is ever collected into a set.

@@ -14,8 +14,9 @@ becomes a repeat buyer. Steps, all distributed:
   training rows only, and the probability of label 1 is read from the
   position the label indexer gave to label "1".
 
-The training matrix is checkpointed before fitting: every fit stage passes
-over it, and a lost executor must not recompute the feature joins.
+The matrices are written as a table (or checkpointed) before fitting: every
+fit stage passes over the training rows, and a lost executor must not
+recompute the feature joins.
 """
 
 from __future__ import annotations
