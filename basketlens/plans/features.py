@@ -443,3 +443,53 @@ REPEAT_BUYER_TRAIN_MATRIX_SQL = _matrix_sql("train_pairs", "label", False)
 REPEAT_BUYER_TEST_MATRIX_SQL = _matrix_sql("test_pairs", "prob", False)
 REPEAT_BUYER_TRAIN_MATRIX_CORRECTED_SQL = _matrix_sql("train_pairs", "label", True)
 REPEAT_BUYER_TEST_MATRIX_CORRECTED_SQL = _matrix_sql("test_pairs", "prob", True)
+
+
+# One feature at a time -------------------------------------------------------
+
+
+def _single_feature_job(column: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        matrix = train_matrix(
+            tables.user_log(spark, data_dir),
+            tables.user_info(spark, data_dir),
+            tables.train_pairs(spark, data_dir),
+        )
+        return matrix.select("user_id", "merchant_id", column)
+
+    job.__name__ = f"feature_{column}"
+    job.__qualname__ = job.__name__
+    job.__doc__ = (
+        f"The {column} feature of every training pair: one column of the training "
+        "matrix; the optimizer drops the feature joins this column does not need."
+    )
+    return job
+
+
+feature_age_range = _single_feature_job("age_range")
+feature_gender = _single_feature_job("gender")
+feature_total_logs = _single_feature_job("total_logs")
+feature_clicks = _single_feature_job("clicks")
+feature_shopping_carts = _single_feature_job("shopping_carts")
+feature_purchase_times = _single_feature_job("purchase_times")
+feature_favourite_times = _single_feature_job("favourite_times")
+feature_unique_item_ids = _single_feature_job("unique_item_ids")
+feature_categories = _single_feature_job("categories")
+feature_browse_days = _single_feature_job("browse_days")
+feature_time2 = _single_feature_job("time2")
+feature_time3 = _single_feature_job("time3")
+feature_time4 = _single_feature_job("time4")
+feature_logs_per_purchase = _single_feature_job("logs_per_purchase")
+feature_dedicated_on_brand = _single_feature_job("dedicated_on_brand")
+feature_dedicated_on_seller = _single_feature_job("dedicated_on_seller")
+feature_dedicated_on_cat = _single_feature_job("dedicated_on_cat")
+feature_seller_size = _single_feature_job("seller_size")
+feature_old_customer = _single_feature_job("old_customer")
+feature_sell_item = _single_feature_job("sell_item")
+feature_sell_cate = _single_feature_job("sell_cate")
+feature_sell_brand = _single_feature_job("sell_brand")
+
+
+def single_feature_sql(column: str) -> str:
+    """Reference SQL (DuckDB) for one feature column of the training matrix."""
+    return f"SELECT user_id, merchant_id, {column} FROM ({REPEAT_BUYER_TRAIN_MATRIX_SQL})"
