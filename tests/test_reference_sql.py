@@ -66,6 +66,9 @@ CASES = [
     (running.run_daily_action_counts, activity.DAILY_ACTION_COUNTS_SQL),
     (running.run_seller_daily_engagement, activity.SELLER_DAILY_ENGAGEMENT_SQL),
     (running.run_load_log_lines, storage.LOAD_LOG_LINES_SQL),
+] + [
+    (getattr(features, f"feature_{column}"), features.single_feature_sql(column))
+    for column in features.feature_columns()
 ]
 
 
