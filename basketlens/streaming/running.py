@@ -115,8 +115,14 @@ def _log(spark: SparkSession, data_dir: str, pattern: str | None) -> DataFrame:
     return changelog.table_stream(spark, data_dir, "user_log", schemas.USER_LOG)
 
 
+# Version of the running reports' state layout. A stream restarts from its
+# checkpoint only with the same aggregation, so a change to any state schema
+# bumps this and starts fresh locations instead of failing on restart.
+STATE_VERSION = "v1"
+
+
 def _locations(spark: SparkSession, data_dir: str, name: str, root: str | None):
-    base = root or storage.job_path(spark, data_dir, "streams", name)
+    base = root or storage.job_path(spark, data_dir, "streams", STATE_VERSION, name)
     return f"{base}/changes", f"{base}/checkpoint"
 
 
@@ -187,7 +193,7 @@ def run_load_log_lines(
     unusable lines. Each micro-batch writes under its batch id, so a replay
     after a stop rewrites rather than repeats, and the checkpoint records
     which input was consumed."""
-    base = root or storage.job_path(spark, data_dir, "streams", "load_log_lines")
+    base = root or storage.job_path(spark, data_dir, "streams", STATE_VERSION, "load_log_lines")
     typed, quarantine, checkpoint = f"{base}/typed", f"{base}/quarantine", f"{base}/checkpoint"
     lines = (
         changelog.log_stream(spark, data_dir, pattern, schema=log_lines.LOG_LINES_INPUT)
