@@ -102,10 +102,16 @@ def overwrite_log_with_day(spark: SparkSession, data_dir: str, table_path: str |
     return replace_with_day(spark, path, path + "_staging")
 
 
+# Version of the line parser's output. Files are loaded once, so a change to
+# the parsing rules loads into a fresh table instead of keeping rows parsed
+# by the old rules.
+PARSER_VERSION = "v1"
+
+
 def load_log_lines_job(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Loads every delivered file of log_lines once into the typed log table,
     with unusable lines quarantined; returns the table's rows."""
-    root = target_dir or storage.job_path(spark, data_dir, "tables", "delivered_log")
+    root = target_dir or storage.job_path(spark, data_dir, "tables", "delivered_log", PARSER_VERSION)
     return log_lines.load_log_lines(
         spark,
         tables.log_lines(spark, data_dir),
