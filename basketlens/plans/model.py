@@ -242,13 +242,13 @@ def score_matrices(train_m: DataFrame, score_m: DataFrame, classifier, corrected
     return predict(fitted, score_m, corrected)
 
 
-def _score_test_pairs(spark, data_dir, classifier, name, out_path, report_counts=False) -> DataFrame:
+def _score_test_pairs(spark, data_dir, classifier, name, out_path, report_counts=False, corrected=False) -> DataFrame:
     log_df, info, train = _inputs(spark, data_dir)
     job_dir = storage.job_path(spark, data_dir, "models", name)
     train_m, test_m = train_and_score_matrices(
-        log_df, info, train, tables.test_pairs(spark, data_dir), out_dir=f"{job_dir}/matrices"
+        log_df, info, train, tables.test_pairs(spark, data_dir), corrected, out_dir=f"{job_dir}/matrices"
     )
-    predictions = storage.materialise(score_matrices(train_m, test_m, classifier))
+    predictions = storage.materialise(score_matrices(train_m, test_m, classifier, corrected))
     path = out_path or f"{job_dir}/predictions"
     sinks.write_csv(predictions, path)
     if report_counts:
@@ -266,6 +266,13 @@ def repeat_buyer_scoring(spark: SparkSession, data_dir: str, out_path: str | Non
     return _score_test_pairs(spark, data_dir, logistic(), "logistic", out_path, report_counts=True)
 
 
+def repeat_buyer_scoring_corrected(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """As repeat_buyer_scoring, but trained and applied on the corrected
+    matrices (bounded periods, purchase rate, distinct counts, no own-label
+    leak), to compare quality with the default features."""
+    return _score_test_pairs(spark, data_dir, logistic(), "logistic_corrected", out_path, corrected=True)
+
+
 def repeat_buyer_scoring_unweighted(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """As repeat_buyer_scoring with an unweighted logistic model, 10
     iterations and regularisation 0.05."""

@@ -75,3 +75,17 @@ def test_categorical_index_matches_the_fitted_indexer(spark, sf_small):
     expected = {(names[i], float(v), int(idx)) for i, m in maps.items() for v, idx in m.items()}
     got = {(r.feature, r.value, r.category_index) for r in model.categorical_feature_index(matrix).collect()}
     assert got == expected
+
+
+def test_corrected_features_also_rank_held_out_pairs(spark, sf_mid):
+    log = tables.user_log(spark, sf_mid)
+    info = tables.user_info(spark, sf_mid)
+    train = tables.train_pairs(spark, sf_mid)
+    matrix = features.train_matrix(log, info, train, corrected=True).withColumn(
+        "held", model.held_out(F.col("user_id"))
+    ).checkpoint()
+    fit_rows, held = matrix.where(~F.col("held")), matrix.where(F.col("held"))
+    scored = model.score_matrices(fit_rows, held, model.logistic(), corrected=True).join(
+        held.select("user_id", "merchant_id", "label"), ["user_id", "merchant_id"]
+    )
+    assert model.auc(scored) > 0.7
