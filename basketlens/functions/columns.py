@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of an integer: an optional minus sign and digits.
-_INTEGER_TEXT = r"^-?[0-9]+$"
-# Text form of a whole day number: an optional sign and digits.
-_WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
+# Text form of an integer: an optional minus sign and digits, nothing else
+# (\A and \z anchor the whole text; $ would also accept a trailing line break).
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
+# Text form of a whole day number: an optional sign and digits, nothing else.
+_WHOLE_NUMBER_TEXT = r"\A[+-]?[0-9]+\z"
+# Text form of a well-formed day: exactly four digits.
+FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:

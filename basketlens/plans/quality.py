@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import count_when
+from basketlens.functions.columns import FOUR_DIGITS, count_when
 from basketlens.functions import codes
 from basketlens.sources import schemas, tables
 
@@ -39,7 +39,7 @@ def log_quality_report(log: DataFrame) -> DataFrame:
     per_row = log.agg(
         count_when(F.col("brand_id").isNull()).alias("null_brand"),
         count_when(ts.isNull()).alias("null_time_stamp"),
-        count_when(ts.isNotNull() & ~ts.rlike("^[0-9]{4}$")).alias("bad_time_stamp"),
+        count_when(ts.isNotNull() & ~ts.rlike(FOUR_DIGITS)).alias("bad_time_stamp"),
         count_when(action.isNull()).alias("null_action"),
         count_when(action.isNotNull() & ~action.isin(*codes.KNOWN_ACTIONS)).alias("unknown_action"),
     )
