@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     One trailing carriage return is dropped; empty lines and header lines
     are skipped. Fields past the seventh are ignored; missing ones are NULL.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     kept = lines.select("file_name", "line_no", text.alias("text")).where(
         (F.col("text") != "") & (F.col("text") != F.lit(HEADER))
     )
@@ -66,7 +66,7 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     # The newline that ends the last line does not start another line.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select(
         F.input_file_name().alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
