@@ -37,13 +37,15 @@ def day_number(time_stamp: Column) -> Column:
 
 def in_period(day: Column, after: int | None = None, before: int | None = None) -> Column:
     """Whether a day number lies strictly between the bounds (either may be
-    open). A row without a day number is in no period."""
-    cond = day.isNotNull()
+    open). A row without a day number is in no period (the test is NULL,
+    which filters and conditional counts treat as false)."""
+    cond = None
     if after is not None:
-        cond = cond & (day > F.lit(after))
+        cond = day > F.lit(after)
     if before is not None:
-        cond = cond & (day < F.lit(before))
-    return cond
+        upper = day < F.lit(before)
+        cond = upper if cond is None else cond & upper
+    return day.isNotNull() if cond is None else cond
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -63,7 +63,8 @@ def pair_features(log: DataFrame, corrected: bool = False) -> DataFrame:
     time2's included; corrected, they are 400-700 and 700-1000, exclusive.
     time4 counts days above 1000 in both.
     """
-    day = day_number(F.col("time_stamp"))
+    # The day number is parsed once per row and shared by the period tests.
+    day = F.col("_day")
     if corrected:
         time2 = in_period(day, after=400, before=700)
         time3 = in_period(day, after=700, before=1000)
@@ -72,7 +73,8 @@ def pair_features(log: DataFrame, corrected: bool = False) -> DataFrame:
         time3 = in_period(day, before=1000)
     time4 = in_period(day, after=1000)
     return (
-        log.groupBy("user_id", "seller_id")
+        log.withColumn("_day", day_number(F.col("time_stamp")))
+        .groupBy("user_id", "seller_id")
         .agg(
             F.count("*").alias("total_logs"),
             count_when(_is(codes.CLICK)).alias("clicks"),
