@@ -17,34 +17,42 @@ from basketlens.functions import codes
 from basketlens.operators import filters
 from basketlens.sources import log_lines, schemas, sinks, storage, tables
 
-DAY_PARTITION = "day"
-_BY_DAY_SCHEMA = T.StructType(list(schemas.USER_LOG.fields) + [T.StructField(DAY_PARTITION, T.StringType())])
+# The exact day text kept beside the time_stamp folder key: folder names
+# round-trip every text except the empty one, which reads back as NULL.
+DAY_TEXT = "time_stamp_text"
+BY_DAY_SCHEMA = T.StructType(
+    [f for f in schemas.USER_LOG.fields if f.name != "time_stamp"]
+    + [T.StructField(DAY_TEXT, T.StringType()), T.StructField("time_stamp", T.StringType())]
+)
 
 
 def write_log_by_day(log: DataFrame, table_path: str) -> None:
-    """Stores the log split into one folder per day text, replacing any
-    earlier content.
-
-    The folder key is a copy of time_stamp; the column itself stays in the
-    data files, so the exact text survives (an empty day and a NULL day
-    share the default folder but keep their own values). A rebalance on the
-    day before the write lets adaptive execution pack small days into one
-    task and split the peak day over several, so each task writes a few
+    """Stores the log split into one folder per time_stamp text, replacing
+    any earlier content.
+
+    Readers that filter the stored table on time_stamp, reading it with
+    ``BY_DAY_SCHEMA`` so the folder key stays text ('0511' is not 511), read
+    only that day's folder (partition pruning). The exact text also stays in the data files
+    as time_stamp_text, constant within a folder and so nearly free, because
+    an empty day text and a NULL day share the default folder. A rebalance
+    on the day before the write lets adaptive execution pack small days into
+    one task and split the peak day over several, so each task writes a few
     well-sized files instead of one small file per day it happens to hold.
     """
-    with_day = log.select(*schemas.LOG_COLUMNS, F.col("time_stamp").alias(DAY_PARTITION))
-    sinks.write_table(with_day.hint("rebalance", DAY_PARTITION), table_path, [DAY_PARTITION])
+    with_text = log.withColumn(DAY_TEXT, F.col("time_stamp"))
+    sinks.write_table(with_text.hint("rebalance", "time_stamp"), table_path, ["time_stamp"])
 
 
 def read_log_by_day(spark: SparkSession, table_path: str, day: str | None = None) -> DataFrame:
-    """Reads the day-split log; with a day, only that day's folder is read
-    (partition pruning) and only rows whose text equals the day are kept."""
-    df = spark.read.schema(_BY_DAY_SCHEMA).parquet(table_path)
+    """Reads the day-split log with its exact day texts; with a day, only
+    that day's folder is read and only rows whose text equals the day are
+    kept."""
+    df = spark.read.schema(BY_DAY_SCHEMA).parquet(table_path)
     if day is not None:
         # An empty day text is stored in the default (NULL) folder.
-        folder = F.col(DAY_PARTITION).isNull() if day == "" else F.col(DAY_PARTITION) == F.lit(day)
-        df = df.where(folder & (F.col("time_stamp") == F.lit(day)))
-    return df.select(*schemas.LOG_COLUMNS)
+        folder = F.col("time_stamp").isNull() if day == "" else F.col("time_stamp") == F.lit(day)
+        df = df.where(folder & (F.col(DAY_TEXT) == F.lit(day)))
+    return df.select(*[F.col(DAY_TEXT).alias(c) if c == "time_stamp" else F.col(c) for c in schemas.LOG_COLUMNS])
 
 
 def overwrite_from_itself(

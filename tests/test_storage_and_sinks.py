@@ -34,7 +34,12 @@ def test_log_by_day_round_trip_and_pruning(spark, scratch):
     day = jobs.read_log_by_day(spark, path, "1111")
     assert _bag(day) == _bag(log.where(F.col("time_stamp") == "1111"))
     plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
+    assert "PartitionFilters: [isnotnull(time_stamp" in plan
+    # Filtering the stored table on time_stamp, read with the day as text,
+    # also reads one folder.
+    direct = spark.read.schema(jobs.BY_DAY_SCHEMA).parquet(path).where(F.col("time_stamp") == "0511")
+    assert "PartitionFilters: [isnotnull(time_stamp" in direct._jdf.queryExecution().executedPlan().toString()
+    assert direct.count() == 1
     assert _bag(jobs.read_log_by_day(spark, path, "")) == _bag(log.where(F.col("time_stamp") == ""))
     # A rerun replaces rather than adds.
     jobs.write_log_by_day(log, path)
