@@ -153,7 +153,7 @@ def repeat_share_by_merchant_job(spark: SparkSession, data_dir: str) -> DataFram
     return repeat_share_by_merchant(tables.train_pairs(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 
 SELLER_CONVERSION_SQL = """
 SELECT seller_id,

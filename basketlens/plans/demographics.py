@@ -261,7 +261,7 @@ def age_band_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_band_engagement(tables.user_log(spark, data_dir), tables.user_info(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 
 _BAND_CASE = """CASE WHEN age_range = 1 THEN 1 WHEN age_range = 2 THEN 2 WHEN age_range = 3 THEN 3
          WHEN age_range = 4 THEN 4 WHEN age_range = 5 THEN 5 WHEN age_range = 6 THEN 6

@@ -9,11 +9,11 @@ Distinct counts treat NULL as a value and run as Spark's two-level distinct
 aggregation, which spreads a hot merchant over the shuffle by its distinct
 values; no group is ever collected into a set.
 
-Two variants exist. The default computes what the original feature script
-computes, including its quirks: the period counts lose their lower bounds,
-the user "dedication" columns all equal the purchase count, and
-``old_customer`` includes a training row's own label. ``corrected=True``
-computes what the feature names describe instead.
+Two variants exist. The default keeps the established definitions the
+model has always been trained on, quirks included: the period counts have
+no lower bounds, the user "dedication" columns all equal the purchase
+count, and ``old_customer`` includes a training row's own label.
+``corrected=True`` computes what the feature names describe instead.
 """
 
 from __future__ import annotations
@@ -316,7 +316,7 @@ def enrich_log_with_profile_job(spark: SparkSession, data_dir: str) -> DataFrame
     return enrich_log_with_profile(tables.user_log(spark, data_dir), tables.user_info(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 # Written unfused, one subquery per feature family, to check the fused plans.
 
 _DAY = "CASE WHEN regexp_full_match(trim(time_stamp), '[+-]?[0-9]+') THEN TRY_CAST(trim(time_stamp) AS INTEGER) END"
@@ -493,5 +493,5 @@ feature_sell_brand = _single_feature_job("sell_brand")
 
 
 def single_feature_sql(column: str) -> str:
-    """Reference SQL (DuckDB) for one feature column of the training matrix."""
+    """Checking SQL (DuckDB) for one feature column of the training matrix."""
     return f"SELECT user_id, merchant_id, {column} FROM ({REPEAT_BUYER_TRAIN_MATRIX_SQL})"

@@ -362,7 +362,7 @@ def feature_scaling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_scaling(assembled_features(_train_matrix(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 
 
 def _filled_sql_columns() -> list[str]:

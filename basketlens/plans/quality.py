@@ -130,7 +130,7 @@ def pairs_without_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 
 LOG_QUALITY_REPORT_SQL = """
 SELECT 'null_brand' AS "check", count(*) FILTER (WHERE brand_id IS NULL) AS n_rows FROM user_log

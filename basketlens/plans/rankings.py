@@ -221,7 +221,7 @@ def hot_items_by_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items_by_gender(tables.user_log(spark, data_dir), tables.user_info(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 
 HOT_ITEMS_SQL = """
 WITH counts AS (

@@ -129,7 +129,7 @@ def load_log_lines_job(spark: SparkSession, data_dir: str, target_dir: str | Non
     )
 
 
-# Reference SQL (DuckDB) over views named after the input tables ------------
+# Checking SQL (DuckDB) over views named after the input tables -------------
 
 LOG_BY_DAY_TABLE_SQL = """
 SELECT user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type FROM user_log

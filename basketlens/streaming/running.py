@@ -213,7 +213,7 @@ def run_load_log_lines(
     return changelog.appended(spark, typed, log_lines.LOADED_SCHEMA)
 
 
-# Reference SQL (DuckDB) for the running results once all rows are in --------
+# Checking SQL (DuckDB) for the running results once all rows are in ---------
 
 ITEM_DAY_COUNTS_SQL = """
 SELECT time_stamp, item_id, count(*) AS n_events FROM user_log

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the input folders, and a helper
-that compares a query with its DuckDB reference SQL."""
+that compares a query with its DuckDB checking SQL."""
 
 from __future__ import annotations
 

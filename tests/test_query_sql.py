@@ -1,4 +1,4 @@
-"""Every deterministic query against its DuckDB reference SQL, on the mid
+"""Every deterministic query against its DuckDB checking SQL, on the mid
 scale tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -86,5 +86,5 @@ def duck(input_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_query_matches_reference_sql(spark, input_dir, duck, job, sql):
+def test_query_matches_its_sql(spark, input_dir, duck, job, sql):
     assert_matches_sql(job(spark, input_dir), duck, sql)
