@@ -68,7 +68,7 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     # The newline that ends the last line does not start another line.
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select(
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
     )
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
