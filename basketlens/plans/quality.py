@@ -33,29 +33,37 @@ def log_quality_report(log: DataFrame) -> DataFrame:
     Checks: null_brand, null_time_stamp, bad_time_stamp (not exactly four
     digits), null_action, unknown_action (not 0-3), repeated_row (rows
     beyond the first copy of an identical row).
+
+    Every check depends on the row alone, so all six come from one grouping
+    of the log by all its columns: each distinct row carries its number of
+    copies, a check adds the copies of the rows failing it, and the repeats
+    are the copies beyond the first. The log is scanned once.
     """
     ts = F.col("time_stamp")
     action = F.col("action_type")
-    per_row = log.agg(
-        count_when(F.col("brand_id").isNull()).alias("null_brand"),
-        count_when(ts.isNull()).alias("null_time_stamp"),
-        count_when(ts.isNotNull() & ~ts.rlike(FOUR_DIGITS)).alias("bad_time_stamp"),
-        count_when(action.isNull()).alias("null_action"),
-        count_when(action.isNotNull() & ~action.isin(*codes.KNOWN_ACTIONS)).alias("unknown_action"),
+    rows = log.groupBy(*schemas.LOG_COLUMNS).agg(F.count("*").alias("copies"))
+    failing = {
+        "null_brand": F.col("brand_id").isNull(),
+        "null_time_stamp": ts.isNull(),
+        "bad_time_stamp": ts.isNotNull() & ~ts.rlike(FOUR_DIGITS),
+        "null_action": action.isNull(),
+        "unknown_action": action.isNotNull() & ~action.isin(*codes.KNOWN_ACTIONS),
+    }
+    totals = rows.agg(
+        *[F.sum(F.when(cond, F.col("copies")).otherwise(0)).alias(name) for name, cond in failing.items()],
+        F.sum(F.col("copies") - 1).alias("repeated_row"),
     )
-    checks = ["null_brand", "null_time_stamp", "bad_time_stamp", "null_action", "unknown_action"]
-    stacked = per_row.select(
+    checks = [*failing, "repeated_row"]
+    return totals.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("n_rows")) for c in checks])
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n_rows"))
+                    for c in checks
+                ]
+            )
         ).alias("c")
     ).select("c.check", "c.n_rows")
-    repeated = (
-        log.groupBy(*schemas.LOG_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("n_rows"))
-        .select(F.lit("repeated_row").alias("check"), "n_rows")
-    )
-    return stacked.unionByName(repeated)
 
 
 def duplicate_profiles(info: DataFrame) -> DataFrame:
