@@ -49,7 +49,10 @@ def hot_item_counts_stream(log: DataFrame, day: str = codes.SALE_DAY) -> DataFra
 
 
 def young_seller_counts_stream(log: DataFrame, info: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
-    young = cohorts.users_with_ages(info, codes.YOUNG_AGES, require_gender=True)
+    # The profiles are a fixed table: the cohort is derived once and
+    # checkpointed, so micro-batches join against it without re-reading and
+    # re-aggregating the profiles each time.
+    young = storage.materialise(cohorts.users_with_ages(info, codes.YOUNG_AGES, require_gender=True))
     rows = filters.with_actions(filters.on_day(log, day), codes.ENGAGEMENT_ACTIONS)
     return rows.join(young, "user_id", "left_semi").groupBy("seller_id").agg(F.count("*").alias("n_events"))
 
