@@ -50,10 +50,13 @@ def test_positive_index_follows_label_one_when_positives_dominate(spark):
     assert all(0.0 <= r.prob <= 1.0 for r in probs)
 
 
-def test_unseen_category_values_do_not_fail_scoring(spark):
+@pytest.mark.parametrize(
+    "make_classifier", [lambda: model.logistic(max_iter=5), lambda: model.random_forest(num_trees=5)]
+)
+def test_unseen_category_values_do_not_fail_scoring(spark, make_classifier):
     tables_ = fixture_data.frames(spark)
     train_m = features.train_matrix(tables_["user_log"], tables_["user_info"], tables_["train_pairs"])
-    fitted = model.fit_pipeline(train_m, model.logistic(max_iter=5))
+    fitted = model.fit_pipeline(train_m, make_classifier())
     # A made-up scoring row whose gender and age codes never occur in training.
     odd = train_m.limit(1).withColumn("gender", F.lit(7)).withColumn("age_range", F.lit(9))
     assert model.predict(fitted, odd).count() == 1
