@@ -134,7 +134,7 @@ def user_features(log: DataFrame, corrected: bool = False) -> DataFrame:
     )
 
 
-def merchant_features(log: DataFrame, train_pairs: DataFrame) -> DataFrame:
+def merchant_features(log: DataFrame, train_pairs: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
     """Per merchant: purchases (seller_size), label-1 training pairs
     (old_customer), and the distinct items, categories and brands sold
     (a NULL brand counting as one). Merchants from either side appear; every
@@ -142,9 +142,14 @@ def merchant_features(log: DataFrame, train_pairs: DataFrame) -> DataFrame:
 
     The sales figures aggregate purchase rows only; the full set of sellers
     comes from a one-column distinct over the log, which combines on the
-    map side down to one row per seller and task.
+    map side down to one row per seller and task. Given ``merchants`` (a
+    merchant_id column), rows are produced for those merchants instead and
+    that extra scan of the log is skipped.
     """
-    sellers = log.select(F.col("seller_id").alias("merchant_id")).distinct()
+    if merchants is not None:
+        sellers = merchants.select("merchant_id").distinct()
+    else:
+        sellers = log.select(F.col("seller_id").alias("merchant_id")).distinct()
     sales = (
         filters.with_action(log, codes.PURCHASE)
         .groupBy(F.col("seller_id").alias("merchant_id"))
@@ -160,8 +165,9 @@ def merchant_features(log: DataFrame, train_pairs: DataFrame) -> DataFrame:
         .groupBy("merchant_id")
         .agg(F.count("*").alias("old_customer"))
     )
-    merchants = sellers.unionByName(repeat.select("merchant_id")).distinct()
-    both = merchants.join(sales, "merchant_id", "left").join(repeat, "merchant_id", "left")
+    if merchants is None:
+        sellers = sellers.unionByName(repeat.select("merchant_id")).distinct()
+    both = sellers.join(sales, "merchant_id", "left").join(repeat, "merchant_id", "left")
     return both.select(
         "merchant_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MERCHANT_FEATURES],
@@ -224,7 +230,8 @@ def feature_matrix(
 
     Pair and user features are computed only for the listed pairs and
     users (see :func:`_restricted_logs`); merchant features need every sale
-    of the merchant and use the whole log. Four aggregations meet the pairs
+    of the merchant and aggregate all purchase rows, for the listed
+    merchants only. Four aggregations meet the pairs
     in four left joins; adaptive execution broadcasts whichever side turns
     out small at run time and splits skewed merchants otherwise.
     """
@@ -234,7 +241,7 @@ def feature_matrix(
         pairs.join(profile_features(info), "user_id", "left")
         .join(pair_features(pair_log, corrected), ["user_id", "merchant_id"], "left")
         .join(user_features(user_log, corrected), "user_id", "left")
-        .join(merchant_features(log, train_pairs), "merchant_id", "left")
+        .join(merchant_features(log, train_pairs, merchants=pairs), "merchant_id", "left")
     )
     zero_filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in (*PAIR_FEATURES, *MERCHANT_FEATURES)}
     matrix = matrix.withColumns(zero_filled)
