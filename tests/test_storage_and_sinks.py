@@ -111,3 +111,14 @@ def test_csv_round_trip(spark, scratch):
     assert set(header) == {"user_id,merchant_id,prob"}
     back = spark.read.option("header", True).schema("user_id long, merchant_id long, prob float").csv(path)
     assert _bag(back) == _bag(preds)
+
+
+def test_overwrite_from_itself_with_any_query(spark, scratch):
+    table = os.path.join(scratch, "purchases_only")
+    log = spark.createDataFrame(ODD_DAYS, schemas.USER_LOG)
+    sinks.write_table(log, table)
+    result = jobs.overwrite_from_itself(
+        spark, table, table + "_staging", lambda df: df.where(F.col("action_type") == 2).dropDuplicates()
+    )
+    assert _bag(result) == [(1, 1, 1, 1, 1, "1111", 2)]
+    assert not storage.path_exists(spark, table + "_staging")
