@@ -120,3 +120,17 @@ def test_read_csv_inferred_types_columns(spark, scratch):
     df = input_tables.read_csv_inferred(spark, folder)
     assert dict(df.dtypes) == {"user_id": "int", "merchant_id": "int", "label": "int", "ratio": "double"}
     assert sorted(tuple(r) for r in df.collect()) == [(1, 500, 1, 0.5), (2, 600, 0, None)]
+
+
+def test_every_line_is_loaded_quarantined_or_skipped(spark, sf_mid, scratch):
+    from basketlens.sources import tables as input_tables
+
+    lines = input_tables.log_lines(spark, sf_mid)
+    root = os.path.join(scratch, "load_all")
+    loaded = log_lines.load_log_lines(spark, lines, f"{root}/typed", f"{root}/quarantine", f"{root}/ledger")
+    quarantined = log_lines.read_quarantine(spark, f"{root}/quarantine")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
+    skipped = lines.where((text == "") | (text == log_lines.HEADER)).count()
+    assert loaded.count() + quarantined.count() + skipped == lines.count()
+    keys = loaded.select("file_name", "line_no").unionByName(quarantined.select("file_name", "line_no"))
+    assert keys.distinct().count() == keys.count()
