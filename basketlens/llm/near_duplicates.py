@@ -115,24 +115,15 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(bool))
 
 
-def _binary(describe) -> Column:
-    """``describe`` on every text's shingles, as bytes."""
-
-    def rows(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(s).tobytes() for s in shingle_sets(texts)], pa.binary())
-
-    return F.arrow_udf(rows, "binary").asNondeterministic()("text")
-
-
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, sum, mix): equal sets have equal values."""
+    """(doc_id, n_shingles, sum, mix, sketch): equal sets have equal values."""
+    kind = pa.struct([("n_shingles", pa.int64()), ("sum", pa.int64()), ("mix", pa.int64()), ("sketch", pa.binary())])
 
     def sign(texts: pa.Array) -> pa.Array:
-        rows = [(len(s), int(s.sum().astype(np.int64)), int(mixed(s ^ FACTOR).sum().astype(np.int64))) for s in shingle_sets(texts)]
-        columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 3
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "sum", "mix"])
+        rows = [(len(s), int(s.sum().astype(np.int64)), int(mixed(s ^ FACTOR).sum().astype(np.int64)), parity_sketch(s).tobytes()) for s in shingle_sets(texts)]
+        return pa.array([dict(zip(("n_shingles", "sum", "mix", "sketch"), row)) for row in rows], kind)
 
-    signed = F.arrow_udf(sign, "struct<n_shingles:bigint,sum:bigint,mix:bigint>").asNondeterministic()("text")
+    signed = F.arrow_udf(sign, "struct<n_shingles:bigint,sum:bigint,mix:bigint,sketch:binary>").asNondeterministic()("text")
     return docs.select("doc_id", signed.alias("s")).select("doc_id", "s.*")
 
 
@@ -204,11 +195,34 @@ def meet(reps: DataFrame, n_groups: int) -> DataFrame:
     return spread_out.groupBy("part").applyInArrow(pair_up, "word long, a long, b long")
 
 
-def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a`` < ``b``) whose shingle sets are similar."""
-    pairs = pairs.where("a < b").distinct()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = only(docs, ids).select("doc_id", _binary(lambda s: s).alias("own")).dropDuplicates(["doc_id"])
+def both_sides(pairs: DataFrame, about: DataFrame, *columns: str) -> DataFrame:
+    """Adds what ``about`` (``doc_id`` and the columns) says of ``a`` and of ``b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(about.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
+def as_sketches(column: pa.Array) -> np.ndarray:
+    """A row of 64-bit words for each sketch."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """False where the sketches' Hamming distance alone rules similarity out;
+    ``sizes`` holds the two sets' sizes together."""
+    return apart * (100 + SIMILAR) <= (100 - SIMILAR) * sizes
+
+
+def verified(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (``a`` < ``b``) whose shingle sets are similar: by their parity
+    sketches first, then by the sets."""
+
+    def near(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        apart = np.bitwise_count(as_sketches(left) ^ as_sketches(right)).sum(1, dtype=np.int64)
+        return pa.array(may_be_similar(apart, sizes.to_numpy()))
+
+    def sets(texts: pa.Array) -> pa.Array:
+        return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         def test(a: pa.Scalar, b: pa.Scalar) -> bool:
@@ -218,34 +232,34 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
         return pa.array([test(a, b) for a, b in zip(left, right)], pa.bool_())
 
-    left, right = (sets.select(F.col("doc_id").alias(side), F.col("own").alias(f"of_{side}")) for side in ("a", "b"))
-    return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(similar, "boolean")("of_a", "of_b")).select("a", "b")
+    pairs = both_sides(pairs.where("a < b").distinct(), signed.dropDuplicates(["doc_id"]), "sketch", "n_shingles")
+    pairs = pairs.where(F.arrow_udf(near, "boolean")("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b").checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    own = only(docs, ids).select("doc_id", F.arrow_udf(sets, "binary").asNondeterministic()("text").alias("own")).dropDuplicates(["doc_id"])
+    return both_sides(pairs, own, "own").where(F.arrow_udf(similar, "boolean")("own_a", "own_b")).select("a", "b")
 
 
-def still_apart(docs: DataFrame, crowded: DataFrame, components: DataFrame) -> DataFrame:
+def still_apart(signed: DataFrame, crowded: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a crowded word, lie in different components and may be
     similar by their parity sketches."""
-    placed = crowded.join(components, F.col("a") == F.col("id"), "left").select("word", "a", F.coalesce("component", "a").alias("component"))
-    mixed_words = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
-    placed = placed.join(mixed_words, "word", "left_semi").checkpoint()
-    ids = placed.select(F.col("a").alias("doc_id")).distinct()
-    sketches = only(docs, ids).select(F.col("doc_id").alias("a"), _binary(lambda s: np.append(parity_sketch(s), np.frombuffer(np.int64(len(s)).tobytes(), np.uint8))).alias("sketch"))
+    placed = crowded.join(components, F.col("a") == F.col("id"), "left").select("word", F.col("a").alias("doc_id"), F.coalesce("component", "a").alias("component"))
+    divided = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, component = table["a"].to_numpy(), table["component"].to_numpy()
-        raw = np.stack([np.frombuffer(s.as_buffer(), np.uint64) for s in table["sketch"]])
-        sketch, size = raw[:, :-1], raw[:, -1].astype(np.int64)
+        ids, component, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        sketch = as_sketches(table["sketch"])
         found = [np.zeros((0, 2), np.int64)]
-        step = max(1, COMPARED // (sketch.size or 1))
+        step = max(1, COMPARED // sketch.size)
         for at in range(0, len(ids), step):
             apart = np.bitwise_count(sketch[at : at + step, None] ^ sketch[None]).sum(2, dtype=np.int64)
-            near = apart * (100 + SIMILAR) <= (100 - SIMILAR) * (size[at : at + step, None] + size[None])
+            near = may_be_similar(apart, size[at : at + step, None] + size[None])
             i, j = np.nonzero(near & (component[at : at + step, None] < component[None]))
             found.append(np.sort(np.stack([ids[i + at], ids[j]], 1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return placed.join(sketches.dropDuplicates(["a"]), "a").groupBy("word").applyInArrow(compare, "a long, b long")
+    known = signed.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
+    return placed.join(divided, "word", "left_semi").join(known, "doc_id").groupBy("word").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -269,14 +283,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = meet(reps, 1 + n_words // 2 // GROUPED).checkpoint()
     crowded = met.where("word is not null").select("word", "a")
     stars = crowded.join(crowded.groupBy("word").agg(F.min("a").alias("least")), "word").select(F.col("least").alias("a"), F.col("a").alias("b"))
-    links = verified(docs, met.where("b is not null").select("a", "b").union(stars)).checkpoint()
+    links = verified(docs, signed, met.where("b is not null").select("a", "b").union(stars)).checkpoint()
     components = connected_components(links)
-    more = verified(docs, still_apart(docs, crowded, components).checkpoint()).checkpoint()
+    more = verified(docs, signed, still_apart(signed, crowded, components)).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.union(more))
     reached = classes.join(components, F.col("rep") == F.col("id"), "left").select(*(F.col(c).alias(f"_{c}") for c in alike), F.coalesce("component", "rep").alias("component"))
     same = [F.col(c) == F.col(f"_{c}") for c in alike]
-    return signed.join(reached, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+    return signed.drop("sketch").join(reached, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
