@@ -8,9 +8,12 @@ least one word that isn't empty, and meet there. Sketches are compared within a
 size band only, since similar sets have similar sizes.
 
 Documents with equal sets are one class and are compared once. A sketch word
-that few classes share gives all their pairs. In a crowded word each class is
-first compared with the smallest; only what then still lies in different
-components is compared by whole-document parity sketches, within the task.
+that few classes share gives all their pairs. Sketches have words to spare, so a
+document with few crowded words meets its like in another word, and a passage
+that many documents quote costs nothing. Where most words are crowded, as among
+thousands of near copies, each class is first compared with the smallest; only
+what then still lies in different components is compared by whole-document
+parity sketches, within the task.
 Every candidate pair is verified on the shingles themselves.
 """
 
@@ -32,10 +35,14 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: A sketch word shared by more classes than this is crowded.
 FEW = 8
+#: Sketch words beyond those that similar sets need to meet: so many, and one more for so many shingles.
+SPARE, SPARE_PER = 6, 32
 #: Sketch words that one task groups at a time, about.
 GROUPED = 1 << 20
-#: Bits of the whole-document sketch, and how many of them are compared at a time.
-SKETCH_BITS, COMPARED = 2048, 1 << 22
+#: 64-bit words of parity sketches that are compared at a time.
+COMPARED = 1 << 20
+#: Text whose shingles one numpy pass holds.
+PASS_BYTES = 2 << 20
 #: Slots of the fixed-size filter that spares most documents a shuffle.
 FILTER_SLOTS = 1 << 20
 
@@ -57,7 +64,7 @@ def powers(n: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes. A text of fewer
     words is one shingle; one without words has none."""
-    for part in ta.passes(texts):
+    for part in ta.passes(texts, PASS_BYTES):
         data, edges = ta.utf8(part)
         data = ta.LOWER[data]
         starts, ends = ta.word_bounds(IS_WORD[data], edges)
@@ -82,6 +89,10 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield mixed(np.array([(own * weights[: len(own)]).sum() + np.uint64(len(own))], np.uint64)) if len(own) else own
 
 
+def spare(n: int) -> int:
+    return SPARE + n // SPARE_PER
+
+
 def sketch_words(shingles: np.ndarray) -> np.ndarray:
     """The keys under which a set meets every similar one."""
     n = len(shingles)
@@ -95,24 +106,31 @@ def sketch_words(shingles: np.ndarray) -> np.ndarray:
 
 
 def _band_words(shingles: np.ndarray, band: int, differing: int) -> np.ndarray:
-    size = max(4, (1 << band) * 9 // 20)
+    needed = differing + 1 + spare(len(shingles))
+    size = (1 << band) * 9 // 20 + 16
     place = (shingles >> np.uint64(20)) % np.uint64(size)
     order = np.argsort(place)
     place = place[order]
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     words, place = np.bitwise_xor.reduceat(shingles[order], first), place[first]
-    if len(words) <= differing:  # similar sets may agree in empty words only
+    if len(words) < needed:  # similar sets may agree in empty words only
         empty = np.setdiff1d(np.arange(size, dtype=np.uint64), place)
         words, place = np.concatenate([words, np.zeros(len(empty), np.uint64)]), np.concatenate([place, empty])
     else:
-        words, place = words[: differing + 1], place[: differing + 1]
+        words, place = words[:needed], place[:needed]
     return mixed(words + mixed(place * np.uint64(64) + np.uint64(band)))
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each hash value, flipped by every shingle that has it."""
-    bits = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(bool))
+    """One bit for each hash value, flipped by every shingle that has it. There
+    are two to four bits a shingle, always a power of two."""
+    bits = 1 << max(6, len(shingles).bit_length() + 1)
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1 == 1).view(np.uint64)
+
+
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of ``size`` words that the same shingles have."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -195,6 +213,14 @@ def meet(reps: DataFrame, n_groups: int) -> DataFrame:
     return spread_out.groupBy("part").applyInArrow(pair_up, "word long, a long, b long")
 
 
+def crowding(crowded: DataFrame, signed: DataFrame) -> DataFrame:
+    """The crowded words of documents that may meet a similar one in no other
+    word: those that have more of them than any similar document can spare."""
+    sizes = signed.groupBy(F.col("doc_id").alias("a")).agg(F.min("n_shingles").alias("n"))
+    held = crowded.groupBy("a").count().join(sizes, "a").where(F.col("count") > SPARE + F.floor(F.col("n") * SIMILAR / 100 / SPARE_PER))
+    return crowded.join(held.select("a"), "a", "left_semi")
+
+
 def both_sides(pairs: DataFrame, about: DataFrame, *columns: str) -> DataFrame:
     """Adds what ``about`` (``doc_id`` and the columns) says of ``a`` and of ``b``."""
     for side in ("a", "b"):
@@ -202,11 +228,6 @@ def both_sides(pairs: DataFrame, about: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def as_sketches(column: pa.Array) -> np.ndarray:
-    """A row of 64-bit words for each sketch."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-
-
 def may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """False where the sketches' Hamming distance alone rules similarity out;
     ``sizes`` holds the two sets' sizes together."""
@@ -218,7 +239,12 @@ def verified(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     sketches first, then by the sets."""
 
     def near(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
-        apart = np.bitwise_count(as_sketches(left) ^ as_sketches(right)).sum(1, dtype=np.int64)
+        def distance(a: pa.Scalar, b: pa.Scalar) -> int:
+            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+            size = min(len(a), len(b))
+            return int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum(dtype=np.int64))
+
+        apart = np.fromiter(map(distance, left, right), np.int64, len(left))
         return pa.array(may_be_similar(apart, sizes.to_numpy()))
 
     def sets(texts: pa.Array) -> pa.Array:
@@ -247,7 +273,8 @@ def still_apart(signed: DataFrame, crowded: DataFrame, components: DataFrame) ->
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        sketch = as_sketches(table["sketch"])
+        own = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["sketch"]]
+        sketch = np.stack([folded(s, min(map(len, own))) for s in own])
         found = [np.zeros((0, 2), np.int64)]
         step = max(1, COMPARED // sketch.size)
         for at in range(0, len(ids), step):
@@ -281,7 +308,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reps = without(docs.where("doc_id is not null"), doubled)
     n_words = known.agg(F.sum("n_shingles")).first()[0] or 0
     met = meet(reps, 1 + n_words // 2 // GROUPED).checkpoint()
-    crowded = met.where("word is not null").select("word", "a")
+    crowded = crowding(met.where("word is not null").select("word", "a"), known).checkpoint()
     stars = crowded.join(crowded.groupBy("word").agg(F.min("a").alias("least")), "word").select(F.col("least").alias("a"), F.col("a").alias("b"))
     links = verified(docs, signed, met.where("b is not null").select("a", "b").union(stars)).checkpoint()
     components = connected_components(links)
