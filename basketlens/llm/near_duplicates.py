@@ -41,6 +41,8 @@ SPARE, SPARE_PER = 6, 32
 GROUPED = 1 << 20
 #: 64-bit words of parity sketches that are compared at a time.
 COMPARED = 1 << 20
+#: Memberships in crowded words that one task compares, about.
+COMPARED_ROWS = 1 << 16
 #: Text whose shingles one numpy pass holds.
 PASS_BYTES = 2 << 20
 #: Slots of the fixed-size filter that spares most documents a shuffle.
@@ -169,7 +171,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``; most stay where they
     are read."""
     maybe = may_be_in(docs, ids)
-    return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti"))
+    return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti").select(*docs.columns))
 
 
 def meet(reps: DataFrame, n_groups: int) -> DataFrame:
@@ -274,19 +276,28 @@ def still_apart(signed: DataFrame, crowded: DataFrame, components: DataFrame) ->
     def compare(table: pa.Table) -> pa.Table:
         ids, component, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         own = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["sketch"]]
-        sketch = np.stack([folded(s, min(map(len, own))) for s in own])
+        words = table["words"].combine_chunks()
+        member = np.repeat(np.arange(len(ids)), words.value_lengths().to_numpy())
+        word = words.flatten().to_numpy()
+        order = np.argsort(word, kind="stable")
         found = [np.zeros((0, 2), np.int64)]
-        step = max(1, COMPARED // sketch.size)
-        for at in range(0, len(ids), step):
-            apart = np.bitwise_count(sketch[at : at + step, None] ^ sketch[None]).sum(2, dtype=np.int64)
-            near = may_be_similar(apart, size[at : at + step, None] + size[None])
-            i, j = np.nonzero(near & (component[at : at + step, None] < component[None]))
-            found.append(np.sort(np.stack([ids[i + at], ids[j]], 1), axis=1))
+        for of in np.split(member[order], np.flatnonzero(np.diff(word[order])) + 1):
+            sketch = np.stack([folded(own[i], min(len(own[j]) for j in of)) for i in of]) if len(of) > 1 else np.zeros((1, 1), np.uint64)
+            step = max(1, COMPARED // sketch.size)
+            for at in range(0, len(of), step):
+                some = of[at : at + step]
+                apart = np.bitwise_count(sketch[at : at + step, None] ^ sketch[None]).sum(2, dtype=np.int64)
+                near = may_be_similar(apart, size[some, None] + size[None, of])
+                i, j = np.nonzero(near & (component[some, None] < component[None, of]))
+                found.append(np.sort(np.stack([ids[some[i]], ids[of[j]]], 1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
+    # A task takes many words, so that it names a pair once that shares several.
+    part = F.pmod("word", F.lit(1 + crowded.count() // COMPARED_ROWS)).alias("part")
     known = signed.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
-    return placed.join(divided, "word", "left_semi").join(known, "doc_id").groupBy("word").applyInArrow(compare, "a long, b long")
+    rows = placed.join(divided, "word", "left_semi").groupBy(part, "doc_id").agg(F.min("component").alias("component"), F.collect_list("word").alias("words"))
+    return rows.join(known, "doc_id").groupBy("part").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -320,6 +331,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return signed.drop("sketch").join(reached, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the
+    smallest doc_id. Rows without a doc_id stay."""
+    found = near_duplicates(docs).select("doc_id", "component_id").where("doc_id is not null").checkpoint()
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    again = repeated.join(dropped, "doc_id", "left_anti")
+    return without(docs, dropped.union(again)).union(only(docs, again).dropDuplicates(["doc_id"]).select(*docs.columns))
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates."""
     return near_duplicates(ta.read_documents(spark, data_dir, "doc_id", "text"))
