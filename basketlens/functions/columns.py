@@ -29,10 +29,11 @@ def parse_integer(text: Column, type_name: str = "bigint") -> Column:
 def day_number(time_stamp: Column) -> Column:
     """The MMDD day text read as a whole number, spaces around it ignored.
 
-    NULL, empty or non-numeric text has no day number (NULL).
+    NULL, empty or non-numeric text has no day number (NULL). The number is a
+    DOUBLE, so that text of any length is read.
     """
     trimmed = F.trim(time_stamp)
-    return F.when(trimmed.rlike(_WHOLE_NUMBER_TEXT), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(_WHOLE_NUMBER_TEXT), trimmed.try_cast("double"))
 
 
 def in_period(day: Column, after: int | None = None, before: int | None = None) -> Column:

@@ -1,8 +1,8 @@
 """Approximate answers for data too large for exact counting.
 
 Each keeps memory per task bounded and states its error: heavy items via a
-mergeable frequent-items summary, distinct counts via HyperLogLog++
-(``approx_count_distinct``), quantiles via Greenwald-Khanna style
+mergeable frequent-items summary, distinct counts via HyperLogLog sketches
+(``hll_sketch_agg``), which are exact for small counts, quantiles via Greenwald-Khanna style
 ``percentile_approx``. All sketches combine partially on the map side.
 """
 
@@ -15,9 +15,9 @@ from basketlens.functions import codes
 from basketlens.operators import cohorts, filters, ranking, sketches
 from basketlens.sources import tables
 
-# Relative standard deviation asked of HyperLogLog++; about 1%, so a 5%
-# error is several standard deviations away.
-DISTINCT_RSD = 0.01
+# Sketches of 2^14 registers: a standard error below 1%, so a 5% error is
+# several standard deviations away.
+SKETCH_SIZE = 14
 # Rank accuracy asked of percentile_approx: a rank error of 1/10000.
 QUANTILE_ACCURACY = 10000
 ACTIVITY_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
@@ -39,7 +39,7 @@ def approx_buyers_by_gender(log: DataFrame, info: DataFrame, day: str = codes.SA
     spark = log.sparkSession
     buyers = filters.purchases_on_day(log, day).select("user_id")
     per_gender = buyers.join(cohorts.profile_genders(info), "user_id").groupBy("gender").agg(
-        F.approx_count_distinct("user_id", rsd=DISTINCT_RSD).alias("n_buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE)).alias("n_buyers")
     )
     return (
         codes.gender_frame(spark)
@@ -53,7 +53,7 @@ def approx_buyers_by_gender(log: DataFrame, info: DataFrame, day: str = codes.SA
 def approx_distinct_users_per_seller(log: DataFrame) -> DataFrame:
     """Estimated distinct users per seller over the whole log (at least 1)."""
     return log.groupBy("seller_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd=DISTINCT_RSD), F.lit(1)).cast("long").alias("n_users")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE)), F.lit(1)).cast("long").alias("n_users")
     )
 
 

@@ -188,27 +188,12 @@ def enrich_log_with_profile(log: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
-# Pair lists up to this many rows are broadcast to pre-filter the log: two
-# BIGINT keys per row, so at most about 32 MB before hashing.
-MAX_BROADCAST_PAIRS = 2_000_000
-
-
-def _restricted_logs(pairs: DataFrame, log: DataFrame, max_broadcast_pairs: int):
-    """The log rows the pair and user features of ``pairs`` need.
-
-    A pair list of checked, bounded size is broadcast and semi-joined into
-    the log scan, so only rows of listed pairs and users reach the feature
-    aggregations. A larger list keeps the whole log: its aggregation then
-    combines partially before the shuffle, which beats shuffling raw rows
-    for a join.
-    """
-    if pairs.count() > max_broadcast_pairs:
-        return log, log
+def _restricted_logs(pairs: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log rows that the pair and the user features of ``pairs`` need, so
+    that only those reach the aggregations."""
     pair_keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
     users = pairs.select("user_id").distinct()
-    pair_log = log.join(F.broadcast(pair_keys), ["user_id", "seller_id"], "left_semi")
-    user_log = log.join(F.broadcast(users), "user_id", "left_semi")
-    return pair_log, user_log
+    return log.join(pair_keys, ["user_id", "seller_id"], "left_semi"), log.join(users, "user_id", "left_semi")
 
 
 def feature_matrix(
@@ -217,7 +202,6 @@ def feature_matrix(
     info: DataFrame,
     train_pairs: DataFrame,
     corrected: bool = False,
-    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
 ) -> DataFrame:
     """Adds the 22 features to (user_id, merchant_id) pairs.
 
@@ -236,7 +220,7 @@ def feature_matrix(
     out small at run time and splits skewed merchants otherwise.
     """
     carried = [c for c in pairs.columns if c not in ("user_id", "merchant_id")]
-    pair_log, user_log = _restricted_logs(pairs, log, max_broadcast_pairs)
+    pair_log, user_log = _restricted_logs(pairs, log)
     matrix = (
         pairs.join(profile_features(info), "user_id", "left")
         .join(pair_features(pair_log, corrected), ["user_id", "merchant_id"], "left")
@@ -326,7 +310,7 @@ def enrich_log_with_profile_job(spark: SparkSession, data_dir: str) -> DataFrame
 # Checking SQL (DuckDB) over views named after the input tables -------------
 # Written unfused, one subquery per feature family, to check the fused plans.
 
-_DAY = "CASE WHEN regexp_full_match(trim(time_stamp), '[+-]?[0-9]+') THEN TRY_CAST(trim(time_stamp) AS INTEGER) END"
+_DAY = "CASE WHEN regexp_full_match(trim(time_stamp), '[+-]?[0-9]+') THEN TRY_CAST(trim(time_stamp) AS DOUBLE) END"
 
 
 def _pair_features_sql(corrected: bool) -> str:

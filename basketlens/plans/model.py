@@ -307,9 +307,13 @@ def held_out(user_id, share: float = HOLDOUT_SHARE, seed: int = 7):
 def repeat_buyer_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holds out a fifth of the users' labelled pairs, trains the weighted
     logistic model on the rest and reports the held-out ranking quality."""
-    matrix = _train_matrix(spark, data_dir).withColumn("held_out", held_out(F.col("user_id")))
-    fit_rows = matrix.where(~F.col("held_out"))
-    test_rows = matrix.where(F.col("held_out"))
+    log, info = tables.user_log(spark, data_dir), tables.user_info(spark, data_dir)
+    pairs = tables.train_pairs(spark, data_dir)
+    # Features are built from the labels of the fit pairs alone.
+    fit_pairs = pairs.where(~held_out(F.col("user_id")))
+    fit_rows = storage.materialise(features.train_matrix(log, info, fit_pairs))
+    test_rows = storage.materialise(features.test_matrix(log, info, pairs.where(held_out(F.col("user_id"))), fit_pairs))
+    matrix = fit_rows.withColumn("held_out", F.lit(False)).union(test_rows.withColumn("held_out", F.lit(True)))
     model = fit_pipeline(fit_rows, logistic())
     scored = predict(model, test_rows).join(
         test_rows.select("user_id", "merchant_id", "label").distinct(), ["user_id", "merchant_id"]
@@ -337,7 +341,7 @@ def score_new_buyer_pairs(spark: SparkSession, data_dir: str, table_path: str |
     """Scores every pair with a purchase on the sale day, not only the given
     test pairs, with the weighted logistic model; writes them as a table."""
     log_df, info, train = _inputs(spark, data_dir)
-    candidates = activity.new_buyer_pairs(log_df).select("user_id", "merchant_id")
+    candidates = storage.materialise(activity.new_buyer_pairs(log_df).select("user_id", "merchant_id"))
     job_dir = storage.job_path(spark, data_dir, "models", "new_buyer_pairs")
     train_m, cand_m = train_and_score_matrices(log_df, info, train, candidates, out_dir=f"{job_dir}/matrices")
     path = table_path or f"{job_dir}/scores"

@@ -66,14 +66,13 @@ def overwrite_from_itself(
 
     Spark cannot overwrite a table it is reading, so the query's result is
     staged first and the table is overwritten from the staged copy; the
-    staged copy is removed only after the overwrite succeeds. If an earlier
-    run stopped after staging, its finished staged copy is the source (the
-    table may already be half replaced) and it is left in place for the
-    operator to remove. Running again gives the same content whenever the
-    query is idempotent, as a filter is.
+    staged copy is removed only after the overwrite succeeds. If the table
+    itself is unfinished, an earlier run stopped while replacing it; that run's
+    staged copy is then the source, and it stays for the operator to remove. A
+    finished table is always staged afresh, over any older copy.
     """
     staged_now = False
-    if not storage.is_complete(spark, staging_path):
+    if storage.is_complete(spark, table_path) or not storage.is_complete(spark, staging_path):
         current = spark.read.schema(schema).parquet(table_path)
         sinks.write_table(query(current), staging_path)
         staged_now = True

@@ -22,7 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        # The context adds a folder of its own, whose name changes with each session.
+        root = (spark.sparkContext.getCheckpointDir() or "").rstrip("/").rpartition("/")[0]
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
@@ -77,19 +78,3 @@ def materialise(df):
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def path_size(spark: SparkSession, path: str) -> int:
-    """Total bytes stored under a path (a file or a folder)."""
-    fs, hpath = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def conf_bytes(spark: SparkSession, key: str, default: str) -> int:
-    """A byte-size setting of the session ("128MB", "134217728b", ...)."""
-    text = str(spark.conf.get(key, default)).strip().lower()
-    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
-    return int(digits) * _UNITS.get(text[len(digits):], 1)

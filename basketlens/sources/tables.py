@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.sources import schemas, storage
+from basketlens.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,30 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, size_bytes: int, *keys: str) -> DataFrame:
-    """Spreads a small input over twice the cluster's cores, hashed on
-    ``keys``.
-
-    An input smaller than one scan split per core arrives in few splits
-    (a Parquet row group cannot be split), so every scan-side step
-    (filters, partial aggregation, distinct expansion) would run in one or
-    two tasks. Hashing on well-spread keys avoids the row sort a round-robin
-    split needs to stay deterministic on retry. Inputs of cluster size are
-    returned as they are, without a shuffle. The decision uses the stored
-    size only, so it costs one metadata call and no planning.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = storage.conf_bytes(spark, "spark.sql.files.maxPartitionBytes", "128MB")
-    if size_bytes < cores * split_bytes:
-        return df.repartition(2 * cores, *keys)
-    return df
-
-
 def user_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour log, the one large fact table, spread over all cores."""
-    path = table_path(data_dir, "user_log")
-    return spread(read_table(spark, data_dir, "user_log"), storage.path_size(spark, path), "user_id", "item_id")
+    """The behaviour log, the one large fact table."""
+    return read_table(spark, data_dir, "user_log")
 
 
 def user_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,11 +160,3 @@ def test_jobs_read_a_folder_and_write_reports(spark, fixture_dir, scratch):
     lines = [r.value for r in spark.read.text(report).collect()]
     assert lines[0] == "排名1:100,共计3次"
     assert lines[-1] == "排名5:300,共计1次"
-
-
-def test_matrix_is_the_same_with_and_without_the_broadcast_prefilter(tables):
-    args = (tables["train_pairs"], tables["user_log"], tables["user_info"], tables["train_pairs"])
-    for corrected in (False, True):
-        small = features.feature_matrix(*args, corrected=corrected)
-        whole = features.feature_matrix(*args, corrected=corrected, max_broadcast_pairs=0)
-        assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)

@@ -60,3 +60,10 @@ def test_line_formats(spark):
     ).first()
     assert row.rank == "排名1:191499,共计2494次"
     assert row.pair == "(191499,2494)"
+
+
+def test_day_texts_of_any_length_are_numbers(spark):
+    rows = [("99999999999",), (" 511",), ("1" * 60,), ("-99999999999",), ("11x",), ("",), (None,)]
+    day = columns.day_number(F.col("t"))
+    got = [tuple(r) for r in spark.createDataFrame(rows, "t string").select(columns.in_period(day, after=1000), columns.in_period(day, before=1000)).collect()]
+    assert got == [(True, False), (False, True), (True, False), (False, True), (None, None), (None, None), (None, None)]

@@ -94,3 +94,9 @@ def test_sketches_on_tiny_and_empty_inputs(spark):
         ("man", 0),
         ("woman", 0),
     ]
+
+
+def test_small_sellers_are_counted_within_five_percent(spark):
+    users = spark.range(20_000 * 12).select(F.col("id").alias("user_id"), (F.col("id") % 20_000).alias("seller_id"))
+    counts = approx.approx_distinct_users_per_seller(users.union(users))
+    assert counts.where("n_users <> 12").count() == 0

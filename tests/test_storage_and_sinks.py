@@ -62,9 +62,14 @@ def test_replace_with_day_resumes_from_a_finished_staged_copy(spark, scratch):
     log = spark.createDataFrame(ODD_DAYS, schemas.USER_LOG)
     # A previous run staged the day's rows and stopped while overwriting.
     sinks.write_table(log.where(F.col("time_stamp") == "1111"), staging)
-    sinks.write_table(log.limit(0), table)
+    os.makedirs(table)
     result = jobs.replace_with_day(spark, table, staging)
     assert _bag(result) == _bag(log.where(F.col("time_stamp") == "1111"))
+    # The staged copy is still there; later runs see the table's new rows, not its own.
+    for item in (71, 72):
+        changed = log.where(F.col("time_stamp") == "1111").withColumn("item_id", F.lit(item).cast("bigint"))
+        sinks.write_table(changed, table)
+        assert _bag(jobs.replace_with_day(spark, table, staging)) == _bag(changed)
 
 
 def test_rank_report_and_pair_lines(spark, scratch):
