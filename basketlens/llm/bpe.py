@@ -31,8 +31,8 @@ LATIN_WORD = re.compile(PATTERN.replace("{L}+", f"[{LETTERS}]+").replace("{N}+",
 NOT_LATIN = re.compile(r"[^\t-\r -~ -ɏ]")
 
 #: Text in one pass, and words whose tokens a task remembers.
-PASS_BYTES = 4 << 20
-REMEMBERED = 300_000
+PASS_BYTES = 2 << 20
+REMEMBERED = 200_000
 
 TOKENS = "array<int>"
 
@@ -144,7 +144,7 @@ class Encoder:
         distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.known) > REMEMBERED:
             self.known = {}
-        if len(self.fits) > 10 * REMEMBERED:
+        if len(self.fits) > 4 * REMEMBERED:
             self.fits = {}
         for name, i in self.specials.items():
             self.known[b"\0" + name.encode()] = [i]

@@ -38,13 +38,13 @@ FEW = 8
 #: Sketch words beyond those that similar sets need to meet: so many, and one more for so many shingles.
 SPARE, SPARE_PER = 6, 32
 #: Sketch words that one task groups at a time, about.
-GROUPED = 1 << 20
+GROUPED = 1 << 19
 #: 64-bit words of parity sketches that are compared at a time.
 COMPARED = 1 << 20
 #: Memberships in crowded words that one task compares, about.
 COMPARED_ROWS = 1 << 16
 #: Text whose shingles one numpy pass holds.
-PASS_BYTES = 2 << 20
+PASS_BYTES = 1 << 20
 #: Slots of the fixed-size filter that spares most documents a shuffle.
 FILTER_SLOTS = 1 << 20
 
