@@ -178,10 +178,17 @@ def meet(reps: DataFrame, n_groups: int) -> DataFrame:
     """Pairs of documents that share a sketch word (``a``, ``b``), and crowded
     words (``word``) with each of their documents (``a``)."""
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
         for batch in batches:
-            sets = [sketch_words(s) for s in shingle_sets(batch["text"])]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in sets])
+            ids, first = batch["doc_id"].to_numpy(), 0
+            for texts in ta.passes(batch["text"]):
+                yield ids[first : first + len(texts)], texts
+                first += len(texts)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in portions(batches):
+            sets = [sketch_words(s) for s in shingle_sets(texts)]
+            ids = np.repeat(doc_ids, [len(s) for s in sets])
             words = np.concatenate([*sets, np.zeros(0, np.uint64)])
             group = (words % np.uint64(n_groups)).astype(np.int64)
             order = np.argsort(group)
@@ -250,21 +257,14 @@ def verified(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
         return pa.array(may_be_similar(apart, sizes.to_numpy()))
 
     def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
-
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        def test(a: pa.Scalar, b: pa.Scalar) -> bool:
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            shared = len(a) + len(b) - len(np.union1d(a, b))
-            return 100 * shared >= SIMILAR * (len(a) + len(b) - shared)
-
-        return pa.array([test(a, b) for a, b in zip(left, right)], pa.bool_())
+        return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
 
     pairs = both_sides(pairs.where("a < b").distinct(), signed.dropDuplicates(["doc_id"]), "sketch", "n_shingles")
     pairs = pairs.where(F.arrow_udf(near, "boolean")("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b").checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = only(docs, ids).select("doc_id", F.arrow_udf(sets, "binary").asNondeterministic()("text").alias("own")).dropDuplicates(["doc_id"])
-    return both_sides(pairs, own, "own").where(F.arrow_udf(similar, "boolean")("own_a", "own_b")).select("a", "b")
+    own = only(docs, ids).select("doc_id", F.arrow_udf(sets, "array<bigint>").asNondeterministic()("text").alias("own")).dropDuplicates(["doc_id"])
+    shared = F.size(F.array_intersect("own_a", "own_b"))
+    return both_sides(pairs, own, "own").where(100 * shared >= SIMILAR * (F.size("own_a") + F.size("own_b") - shared)).select("a", "b")
 
 
 def still_apart(signed: DataFrame, crowded: DataFrame, components: DataFrame) -> DataFrame:
