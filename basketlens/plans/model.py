@@ -26,8 +26,8 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,14 +59,16 @@ def assembled_features(matrix: DataFrame, corrected: bool = False) -> DataFrame:
     return filled.select("user_id", "merchant_id", third, F.array(*[F.col(c) for c in cols]).alias("features"))
 
 
-def feature_scaling(assembled: DataFrame) -> DataFrame:
+def feature_scaling(assembled: DataFrame, fitted_on: DataFrame | None = None) -> DataFrame:
     """Divides each array position by its sample standard deviation over all
-    rows, without centring; a constant position becomes 0."""
-    vectors = assembled.select("user_id", "merchant_id", array_to_vector("features").alias("vec"))
-    scaler = StandardScaler(inputCol="vec", outputCol="scaled", withMean=False, withStd=True).fit(vectors)
-    return scaler.transform(vectors).select(
-        "user_id", "merchant_id", vector_to_array("scaled").alias("scaled_features")
-    )
+    rows of ``fitted_on`` (``assembled`` itself by default), without centring;
+    a position that is constant there becomes 0, as does every position when
+    ``fitted_on`` has fewer than two rows."""
+    places = range(len(features.feature_columns(False)))
+    fitted_on = assembled if fitted_on is None else fitted_on
+    deviations = fitted_on.agg(*[F.stddev_samp(F.col("features")[i]).alias(f"s{i}") for i in places]).first()
+    scaled = [F.col("features")[i] / F.lit(deviations[i]) if deviations[i] else F.lit(0.0) for i in places]
+    return assembled.select("user_id", "merchant_id", F.array(*scaled).alias("scaled_features"))
 
 
 def label_zero_share(train: DataFrame) -> float:
@@ -366,6 +368,14 @@ def feature_scaling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_scaling(assembled_features(_train_matrix(spark, data_dir)))
 
 
+def feature_scaling_test_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring matrix on the training matrix's scale: no row to score
+    has a part in the standard deviations."""
+    log_df, info, train = _inputs(spark, data_dir)
+    train_m, test_m = train_and_score_matrices(log_df, info, train, tables.test_pairs(spark, data_dir))
+    return feature_scaling(assembled_features(test_m), fitted_on=assembled_features(train_m))
+
+
 # Checking SQL (DuckDB) over views named after the input tables -------------
 
 
@@ -412,3 +422,17 @@ SELECT user_id, merchant_id,
 FROM cells JOIN sd USING (pos)
 GROUP BY rid, user_id, merchant_id
 """
+
+FEATURE_SCALING_TEST_MATRIX_SQL = f"""
+WITH m AS ({_TRAIN_MATRIX}),
+     t AS ({features.REPEAT_BUYER_TEST_MATRIX_SQL}),
+     fitted AS (SELECT unnest([{", ".join(f"stddev_samp({e})" for e in _filled_sql_columns())}]) AS s,
+                       unnest(range(1, {len(_filled_sql_columns()) + 1})) AS pos FROM m),
+     f AS (SELECT row_number() OVER () AS rid, user_id, merchant_id,
+                  [{", ".join(_filled_sql_columns())}] AS x FROM t),
+     cells AS (SELECT rid, user_id, merchant_id, unnest(x) AS v, generate_subscripts(x, 1) AS pos FROM f)
+SELECT user_id, merchant_id,
+       list(CASE WHEN s = 0 OR s IS NULL THEN 0.0 ELSE v / s END ORDER BY cells.pos) AS scaled_features
+FROM cells JOIN fitted USING (pos)
+GROUP BY rid, user_id, merchant_id
+"""

@@ -56,6 +56,7 @@ CASES = [
     (model.categorical_feature_index_job, model.CATEGORICAL_FEATURE_INDEX_SQL),
     (model.assembled_features_job, model.ASSEMBLED_FEATURES_SQL),
     (model.feature_scaling_job, model.FEATURE_SCALING_SQL),
+    (model.feature_scaling_test_matrix_job, model.FEATURE_SCALING_TEST_MATRIX_SQL),
     (storage.log_by_day_table, storage.LOG_BY_DAY_TABLE_SQL),
     (storage.overwrite_log_with_day, storage.OVERWRITE_LOG_WITH_DAY_SQL),
     (storage.load_log_lines_job, storage.LOAD_LOG_LINES_SQL),
