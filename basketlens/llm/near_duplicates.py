@@ -274,7 +274,7 @@ def still_apart(signed: DataFrame, crowded: DataFrame, components: DataFrame) ->
     divided = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, component, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        ids, component, n_shingles = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         own = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["sketch"]]
         words = table["words"].combine_chunks()
         member = np.repeat(np.arange(len(ids)), words.value_lengths().to_numpy())
@@ -282,14 +282,19 @@ def still_apart(signed: DataFrame, crowded: DataFrame, components: DataFrame) ->
         order = np.argsort(word, kind="stable")
         found = [np.zeros((0, 2), np.int64)]
         for of in np.split(member[order], np.flatnonzero(np.diff(word[order])) + 1):
-            sketch = np.stack([folded(own[i], min(len(own[j]) for j in of)) for i in of]) if len(of) > 1 else np.zeros((1, 1), np.uint64)
+            # Of two documents in different components, one lies outside the word's largest component.
+            named, counts = np.unique(component[of], return_counts=True)
+            outside = np.flatnonzero(component[of] != named[np.argmax(counts)])
+            if not len(outside):
+                continue
+            size = min(len(own[i]) for i in of)
+            sketch = np.stack([folded(own[i], size) for i in of])
             step = max(1, COMPARED // sketch.size)
-            for at in range(0, len(of), step):
-                some = of[at : at + step]
-                apart = np.bitwise_count(sketch[at : at + step, None] ^ sketch[None]).sum(2, dtype=np.int64)
-                near = may_be_similar(apart, size[some, None] + size[None, of])
-                i, j = np.nonzero(near & (component[some, None] < component[None, of]))
-                found.append(np.sort(np.stack([ids[some[i]], ids[of[j]]], 1), axis=1))
+            for some in np.split(outside, range(step, len(outside), step)):
+                apart = np.bitwise_count(sketch[some, None] ^ sketch[None]).sum(2, dtype=np.int64)
+                near = may_be_similar(apart, n_shingles[of[some], None] + n_shingles[None, of])
+                i, j = np.nonzero(near & (component[of[some], None] != component[None, of]))
+                found.append(np.sort(np.stack([ids[of[some[i]]], ids[of[j]]], 1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -325,7 +330,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = connected_components(links)
     more = verified(docs, signed, still_apart(signed, crowded, components)).checkpoint()
     if not more.isEmpty():
-        components = connected_components(links.union(more))
+        components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     reached = classes.join(components, F.col("rep") == F.col("id"), "left").select(*(F.col(c).alias(f"_{c}") for c in alike), F.coalesce("component", "rep").alias("component"))
     same = [F.col(c) == F.col(f"_{c}") for c in alike]
     return signed.drop("sketch").join(reached, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
