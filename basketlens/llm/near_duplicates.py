@@ -43,8 +43,6 @@ GROUPED = 1 << 19
 COMPARED = 1 << 20
 #: Memberships in crowded words that one task compares, about.
 COMPARED_ROWS = 1 << 16
-#: Text whose shingles one numpy pass holds.
-PASS_BYTES = 1 << 20
 #: Slots of the fixed-size filter that spares most documents a shuffle.
 FILTER_SLOTS = 1 << 20
 
@@ -66,7 +64,7 @@ def powers(n: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes. A text of fewer
     words is one shingle; one without words has none."""
-    for part in ta.passes(texts, PASS_BYTES):
+    for part in ta.passes(texts):
         data, edges = ta.utf8(part)
         data = ta.LOWER[data]
         starts, ends = ta.word_bounds(IS_WORD[data], edges)
@@ -174,20 +172,22 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti").select(*docs.columns))
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The ids and the shingle sets of a few documents at a time."""
+    for batch in batches:
+        ids, first = batch["doc_id"].to_numpy(), 0
+        for texts in ta.passes(batch["text"]):
+            yield ids[first : first + len(texts)], [*shingle_sets(texts)]
+            first += len(texts)
+
+
 def meet(reps: DataFrame, n_groups: int) -> DataFrame:
     """Pairs of documents that share a sketch word (``a``, ``b``), and crowded
     words (``word``) with each of their documents (``a``)."""
 
-    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        for batch in batches:
-            ids, first = batch["doc_id"].to_numpy(), 0
-            for texts in ta.passes(batch["text"]):
-                yield ids[first : first + len(texts)], texts
-                first += len(texts)
-
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in portions(batches):
-            sets = [sketch_words(s) for s in shingle_sets(texts)]
+        for doc_ids, shingles in portions(batches):
+            sets = [sketch_words(s) for s in shingles]
             ids = np.repeat(doc_ids, [len(s) for s in sets])
             words = np.concatenate([*sets, np.zeros(0, np.uint64)])
             group = (words % np.uint64(n_groups)).astype(np.int64)
@@ -256,13 +256,15 @@ def verified(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
         apart = np.fromiter(map(distance, left, right), np.int64, len(left))
         return pa.array(may_be_similar(apart, sizes.to_numpy()))
 
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, shingles in portions(batches):
+            own = ta.lists(pa.array(np.concatenate(shingles).view(np.int64)), np.array([len(s) for s in shingles]))
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), own], ["doc_id", "own"])
 
     pairs = both_sides(pairs.where("a < b").distinct(), signed.dropDuplicates(["doc_id"]), "sketch", "n_shingles")
     pairs = pairs.where(F.arrow_udf(near, "boolean")("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b").checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = only(docs, ids).select("doc_id", F.arrow_udf(sets, "array<bigint>").asNondeterministic()("text").alias("own")).dropDuplicates(["doc_id"])
+    own = only(docs, ids).select("doc_id", "text").mapInArrow(sets, "doc_id long, own array<bigint>").dropDuplicates(["doc_id"])
     shared = F.size(F.array_intersect("own_a", "own_b"))
     return both_sides(pairs, own, "own").where(100 * shared >= SIMILAR * (F.size("own_a") + F.size("own_b") - shared)).select("a", "b")
 
