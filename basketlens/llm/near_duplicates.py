@@ -78,7 +78,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         bounds = np.searchsorted(starts, edges)
         weights = powers(SHINGLE_WORDS)
         whole = np.zeros(len(words), np.uint64)
-        for k in range(SHINGLE_WORDS):
+        for k in range(min(SHINGLE_WORDS, len(words))):
             whole[: len(words) - k] += words[k:] * weights[k]
         whole = mixed(whole)
         for first, last in zip(bounds[:-1], bounds[1:]):
