@@ -5,7 +5,9 @@ joint size. Each set becomes a sketch: every shingle is XORed into one of many
 words, so two sketches differ in no more words than the sets have differing
 shingles. With one word more than may differ, similar documents agree in at
 least one word that isn't empty, and meet there. Sketches are compared within a
-size band only, since similar sets have similar sizes.
+size band only, since similar sets have similar sizes. A short set would leave
+most words empty, alike in all short sets, so short sets meet under their
+shingles themselves.
 
 Documents with equal sets are one class and are compared once. A sketch word
 that few classes share gives all their pairs. Sketches have words to spare, so a
@@ -37,6 +39,8 @@ SIMILAR = 75
 FEW = 8
 #: Sketch words beyond those that similar sets need to meet: so many, and one more for so many shingles.
 SPARE, SPARE_PER = 6, 32
+#: Sets of fewer shingles meet under these, not under sketch words.
+SHORT = 64
 #: Sketch words that one task groups at a time, about.
 GROUPED = 1 << 19
 #: 64-bit words of parity sketches that are compared at a time.
@@ -94,20 +98,25 @@ def spare(n: int) -> int:
 
 
 def sketch_words(shingles: np.ndarray) -> np.ndarray:
-    """The keys under which a set meets every similar one."""
+    """The keys under which a set meets every similar one that is not equal. The
+    lowest bit tells shingles (1) from sketch words (0)."""
     n = len(shingles)
-    if not n:
-        return shingles
-    band = n.bit_length()
-    keys = [_band_words(shingles, band, n * (100 - SIMILAR) // SIMILAR)]
-    if -(-n * SIMILAR // 100) < 1 << (band - 1):  # a similar, smaller set may be in the band below
-        keys.append(_band_words(shingles, band - 1, 2 * n * (100 - SIMILAR) // (100 + SIMILAR)))
+    if n * (100 - SIMILAR) < SIMILAR:  # one shingle more or less is too many
+        return shingles[:0]
+    band, least = n.bit_length(), -(-n * SIMILAR // 100)
+    keys = []
+    if least < SHORT:
+        keys.append(mixed(shingles) | np.uint64(1))
+    if n >= SHORT:
+        keys.append(_band_words(shingles, band, n * (100 - SIMILAR) // SIMILAR))
+        if SHORT <= least < 1 << (band - 1):  # a similar, smaller set may be in the band below
+            keys.append(_band_words(shingles, band - 1, 2 * n * (100 - SIMILAR) // (100 + SIMILAR)))
     return np.concatenate(keys)
 
 
 def _band_words(shingles: np.ndarray, band: int, differing: int) -> np.ndarray:
     needed = differing + 1 + spare(len(shingles))
-    size = (1 << band) * 9 // 20 + 16
+    size = (1 << band) * 9 // 20 + 32
     place = (shingles >> np.uint64(20)) % np.uint64(size)
     order = np.argsort(place)
     place = place[order]
@@ -118,7 +127,7 @@ def _band_words(shingles: np.ndarray, band: int, differing: int) -> np.ndarray:
         words, place = np.concatenate([words, np.zeros(len(empty), np.uint64)]), np.concatenate([place, empty])
     else:
         words, place = words[:needed], place[:needed]
-    return mixed(words + mixed(place * np.uint64(64) + np.uint64(band)))
+    return mixed(words + mixed(place * np.uint64(64) + np.uint64(band))) & ~np.uint64(1)
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -224,10 +233,13 @@ def meet(reps: DataFrame, n_groups: int) -> DataFrame:
 
 def crowding(crowded: DataFrame, signed: DataFrame) -> DataFrame:
     """The crowded words of documents that may meet a similar one in no other
-    word: those that have more of them than any similar document can spare."""
+    word: those that have more of them than any similar document can spare.
+    Shingles and sketch words count apart, since two documents meet under one kind."""
     sizes = signed.groupBy(F.col("doc_id").alias("a")).agg(F.min("n_shingles").alias("n"))
-    held = crowded.groupBy("a").count().join(sizes, "a").where(F.col("count") > SPARE + F.floor(F.col("n") * SIMILAR / 100 / SPARE_PER))
-    return crowded.join(held.select("a"), "a", "left_semi")
+    crowded = crowded.withColumn("shingle", F.col("word").bitwiseAND(1))
+    spared = F.when(F.col("shingle") == 1, F.ceil(F.col("n") * SIMILAR / 100) - 1).otherwise(SPARE + F.floor(F.col("n") * SIMILAR / 100 / SPARE_PER))
+    held = crowded.groupBy("a", "shingle").count().join(sizes, "a").where(F.col("count") > spared)
+    return crowded.join(held.select("a", "shingle"), ["a", "shingle"], "left_semi").select("word", "a")
 
 
 def both_sides(pairs: DataFrame, about: DataFrame, *columns: str) -> DataFrame:
