@@ -4,7 +4,9 @@ What is normal differs by language and source. For each such group the
 statistics' centre and covariance are estimated on the three quarters of its
 texts that lie closest together (the minimum covariance determinant), so junk
 does not shape them. Texts far from the centre by Mahalanobis distance are
-rejected. All of it is DataFrame and SQL functions.
+rejected. A group's estimates are blended with those of its language, and these
+with those of all texts, so a few texts are judged mostly by what is normal
+around them. All of it is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ WINDOW, LEAST_WORDS, MOST_REPEATED = 8, 20, 0.3
 GROUP = ("lang", "source")
 #: Share of a group that shapes its estimate, and rounds of choosing that share anew.
 CORE, ROUNDS = 0.75, 3
-#: A group with fewer texts than this rejects none.
-LEAST_TEXTS = 50
+#: A language counts as so many texts in the estimates of its groups, and so do all texts in those of a language.
+ABOVE = 20
 #: Squared distance beyond which a text is rejected: one normal text in ten million has it.
 FARTHEST = 35.0
 #: The median squared distance of normal texts of three statistics.
@@ -68,6 +70,27 @@ def distance(x: list[Column], centre: list[Column], cov: dict[tuple[int, int], C
     return sum(terms[1:], terms[0]) / determinant
 
 
+def blended(rows: DataFrame, n: Column, **values: Column) -> DataFrame:
+    """Aggregates of each group, weighted by its number of texts ``n`` against
+    those of its language, and these against those of all rows."""
+    found = rows.rollup("_lang", "_source").agg(n.alias("_n"), *(value.alias(name) for name, value in values.items())).checkpoint()
+
+    def level(at: int, which: str, *by: str) -> DataFrame:
+        return found.where(which).select(*by, *(F.col(c).alias(f"{c}_{at}") for c in ("_n", *values)))
+
+    languages = F.broadcast(level(1, "_lang is not null and _source is null", "_lang"))
+    levels = level(2, "_source is not null", "_lang", "_source").join(languages, "_lang").crossJoin(F.broadcast(level(0, "_lang is null")))
+
+    def blend(name: str) -> Column:
+        value = F.col(f"{name}_0")
+        for at in (1, 2):
+            own = F.col(f"_n_{at}")
+            value = (own * F.coalesce(F.col(f"{name}_{at}"), value) + ABOVE * value) / (own + ABOVE)
+        return value.alias(name)
+
+    return levels.select("_lang", "_source", *map(blend, values))
+
+
 def judge(rows: DataFrame) -> DataFrame:
     """Adds ``kept`` to rows with their statistics, a language and a source."""
     x = ["_x0", "_x1", "_x2"]
@@ -81,23 +104,26 @@ def judge(rows: DataFrame) -> DataFrame:
     def measured(core: Column) -> DataFrame:
         """Distances by the estimate on the rows where ``core`` holds."""
         inside = lambda c: F.when(core, F.col(c))
-        sums = [F.avg(inside(c)).alias(f"_m{i}") for i, c in enumerate(x)]
-        sums += [F.covar_pop(inside(x[i]), inside(x[j])).alias(f"_c{i}{j}") for i, j in pairs]
-        estimate = near.where("not base_failed").groupBy(*by).agg(*sums, F.count("*").alias("_n"))
-        there = own.join(estimate, by, "left")
+        sums = {f"_m{i}": F.avg(inside(c)) for i, c in enumerate(x)}
+        sums |= {f"_c{i}{j}": F.covar_pop(inside(x[i]), inside(x[j])) for i, j in pairs}
+        there = own.join(blended(near.where("not base_failed"), F.count_if(core), **sums), by, "left")
         return there.withColumn("_d", distance([F.col(c) for c in x], [F.col(f"_m{i}") for i in range(3)], {(i, j): F.col(f"_c{i}{j}") for i, j in pairs}))
 
+    def quantile(share: float) -> DataFrame:
+        """The distance (``_q``) that this share of a group keeps within. Blended
+        as a logarithm, so one far text does not widen it."""
+        found = blended(near.where("not base_failed"), F.count("*"), _q=F.log1p(F.percentile_approx("_d", share)))
+        return found.withColumn("_q", F.expm1("_q"))
+
     # The first core lies around the medians; each next one around the last estimate.
-    medians = own.where("not base_failed").groupBy(*by).agg(*(F.percentile_approx(c, 0.5).alias(f"_p{i}") for i, c in enumerate(x)))
+    medians = blended(own.where("not base_failed"), F.count("*"), **{f"_p{i}": F.percentile_approx(c, 0.5) for i, c in enumerate(x)})
     spread = sum((((F.col(x[i]) - F.col(f"_p{i}")) ** 2 / LEAST_VARIANCE[i]) for i in range(1, 3)), (F.col("_x0") - F.col("_p0")) ** 2)
     near = own.join(medians, by, "left").withColumn("_d", spread)
     for _ in range(ROUNDS):
-        edge = near.where("not base_failed").groupBy(*by).agg(F.percentile_approx("_d", CORE).alias("_edge"))
-        near = near.join(edge, by, "left")
-        near = measured(F.col("_d") <= F.col("_edge")).checkpoint()
-    scale = near.where("not base_failed").groupBy(*by).agg((F.percentile_approx("_d", 0.5) / MEDIAN).alias("_scale"))
-    far = F.coalesce((F.col("_n") >= LEAST_TEXTS) & (F.col("_d") > FARTHEST * F.greatest("_scale", F.lit(1.0))), F.lit(False))
-    return near.join(scale, by, "left").select(*rows.columns, (~F.col("base_failed") & ~far).alias("kept"))
+        near = near.join(quantile(CORE), by, "left")
+        near = measured(F.col("_d") <= F.col("_q")).checkpoint()
+    far = F.coalesce(F.col("_d") > FARTHEST * F.greatest(F.col("_q") / MEDIAN, F.lit(1.0)), F.lit(False))
+    return near.join(quantile(0.5), by, "left").select(*rows.columns, (~F.col("base_failed") & ~far).alias("kept"))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:

@@ -35,3 +35,13 @@ def test_statistics_and_verdict(spark):
     assert all(got[first + i].kept for i in range(len(clean))) and got[999].kept
     assert not any(got[first + len(clean) + i].kept for i in range(len(junk)))
     assert apply_rules(docs.limit(0)).count() == 0
+
+
+def test_sources_of_few_texts_lose_outliers_too(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("abcdeé") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    # Made up: each source has four plain texts, and every third one a text full of signs.
+    rows = [(10 * s + k, prose(rng.randrange(60, 900)), "en", f"s{s}") for s in range(30) for k in range(4)]
+    rows += [(10 * s + 9, prose(100).replace(" ", "$%&# "), "en", f"s{s}") for s in range(0, 30, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in apply_rules(docs).collect() if not r.kept} == {10 * s + 9 for s in range(0, 30, 3)}
