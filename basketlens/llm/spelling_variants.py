@@ -6,8 +6,9 @@ pairs of neighbouring letters. The three rarest are its prefix, and two of them
 that share no letter, chosen for the fewest words that hold them, are its pivots.
 One edit leaves one of two such pivots whole. So of two near words, the one whose
 prefix ends with the rarer gram has a pivot in the other's prefix, and it stands
-at the same distance from the start or from the end of the word. Words that meet
-like this are compared letter by letter.
+at the same distance from the start or from the end of the word. The place also
+tells which letters around it must be the same, so words meet under the pivot
+together with those, and are then compared letter by letter.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ LEAST_COUNT = 2
 #: A near word is the usual form of a word that is this many times rarer.
 RARER = 10
 
-#: Letters beside a gram that must match where the edit cannot be.
-BESIDE = 8
+#: About this many letters are left open where the edit may be; all others must
+#: match. In long words, one of so many pieces is left open.
+OPEN = 2
+PIECES = 6
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -44,41 +47,48 @@ def gram_counts(words: DataFrame) -> dict[str, int]:
     return dict(grams.groupBy("gram").count().collect())
 
 
-def choose_pivots(prefix: list[int], cost: list[int]) -> tuple[int, int]:
-    """The cheapest two places that are at least two letters apart.
-
-    From left to right, the cheapest single place that ends before the current
-    one is kept, and the best pair so far is extended from it."""
-    best, single, waiting = None, None, []
-    for at in prefix:
-        while waiting and waiting[0] <= at - 2:
-            place = waiting.pop(0)
-            single = place if single is None or cost[place] < cost[single] else single
-        if single is not None and (best is None or cost[single] + cost[at] < cost[best[0]] + cost[best[1]]):
-            best = single, at
-        waiting.append(at)
-    return best
-
-
-def signature(word: str, counts: dict[str, int]) -> tuple[list[str], list[str]]:
-    """Keys under which a word is found, and keys under which it looks for others.
-
-    A key names a gram, the length of the word that is found, and the gram's
-    distance from one end with the letters beside it on that side, where both
-    words must be the same."""
-    size = len(word)
-    grams = [word[i : i + 2] for i in range(size - 1)]
-    order = [(counts[gram], gram) for gram in grams]
-    last = sorted(order)[2]
-    # Equal grams stand or fall together, so that ties cannot part two words.
-    prefix = [i for i, rank in enumerate(order) if rank <= last]
-
-    def keys(at: int, length: int) -> tuple[str, str]:
-        rest = size - at - 2
-        return f"{grams[at]}{length}<{at}{word[max(at - BESIDE, 0) : at]}", f"{grams[at]}{length}>{rest}{word[at + 2 : at + 2 + BESIDE]}"
-
-    pivots = choose_pivots(prefix, [counts[gram] for gram in grams])
-    return [key for at in prefix for key in keys(at, size)], [key for at in pivots for near in (size - 1, size, size + 1) for key in keys(at, near)]
+def choose_pivots(first: dict[str, int], last: dict[str, int], counts: dict[str, int]) -> tuple[int, int]:
+    """The cheapest two places that share no letter: the first place of one gram
+    and, further right, the last place of one. For each right place in turn, the
+    cheapest left one that ends before it is already known."""
+    lefts, left, best = sorted((at, counts[gram]) for gram, at in first.items()), None, None
+    for right, cost in sorted((at, counts[gram]) for gram, at in last.items()):
+        while lefts and lefts[0][0] + 2 <= right:
+            left = min(filter(None, (left, lefts.pop(0)[::-1])))
+        if left and (best is None or left[0] + cost < best[0]):
+            best = left[0] + cost, left[1], right
+    return best[1:]
+
+
+def keys(word: str, at: int, after: bool) -> set[str]:
+    """Keys that the word shares with each near word that has the same gram, if
+    the edit comes ``after`` the gram ``at`` this place, or else before it.
+
+    On the side without the edit all letters must match. The other side is cut
+    into short pieces, and each key leaves one out, so that a key's words differ
+    in few places. Lengths are rounded down to even ones, of both the side's own
+    length and one less: two sides whose lengths differ by one share such a length."""
+    same, open_side = (word[:at], word[at + 2 :]) if after else (word[at + 2 :], word[:at][::-1])
+    size, found = len(open_side), set()
+    for length in {n - n % 2 for n in (size, size - 1) if n >= 0}:
+        pieces = max(1, min(PIECES, length // OPEN))
+        for piece in range(pieces):
+            start, rest = piece * length // pieces, length - (piece + 1) * length // pieces
+            found.add(f"{word[at:at + 2]}{'<>'[after]}{same} {open_side[:start]} {open_side[size - rest:]} {length}")
+    return found
+
+
+def signature(word: str, counts: dict[str, int]) -> tuple[set[str], set[str]]:
+    """Keys under which a word is found, and keys under which it looks for others."""
+    places = range(len(word) - 1)
+    rarest = sorted((counts[word[i : i + 2]], word[i : i + 2]) for i in places)[:3]
+    prefix = {gram for _, gram in rarest}
+    # Before an edit, a gram's first place is the same in both words; after it, the last one is.
+    first = {word[i : i + 2]: i for i in reversed(places) if word[i : i + 2] in prefix}
+    last = {word[i : i + 2]: i for i in places if word[i : i + 2] in prefix}
+    left, right = choose_pivots(first, last, counts)
+    found = {key for places, after in ((first, True), (last, False)) for at in places.values() for key in keys(word, at, after)}
+    return found, keys(word, left, True) | keys(word, right, False)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -89,15 +99,16 @@ def near_words(words: DataFrame) -> DataFrame:
     def signatures(column: pa.Array) -> pa.Array:
         found = [signature(word.as_py(), counts) for word in column]
         kind = pa.list_(pa.string())
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i in (0, 1)], ["prefix", "pivots"])
+        return pa.StructArray.from_arrays([pa.array([list(f[i]) for f in found], kind) for i in (0, 1)], ["prefix", "pivots"])
 
     signed = words.withColumn("keys", F.arrow_udf(signatures, "struct<prefix:array<string>,pivots:array<string>>").asNondeterministic()("word"))
-    indexed = signed.select("word", "n", F.explode("keys.prefix").alias("key"))
-    looking = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("keys.pivots").alias("key"))
-    met = indexed.join(looking, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
-    there = met.select("word", "near", "near_n")
-    back = met.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return there.union(back).distinct()
+    # Only checksums of the keys are sent; two keys with one checksum add nothing but a comparison.
+    found = signed.select(F.struct("word", "n").alias("a"), F.explode("keys.prefix").alias("key")).withColumn("key", F.xxhash64("key"))
+    looking = signed.select(F.struct("word", "n").alias("b"), F.explode("keys.pivots").alias("key")).withColumn("key", F.xxhash64("key"))
+    met = found.join(looking, "key").where((F.col("a.word") != F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1))
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+    return both.select("pair.a.word", F.col("pair.b.word").alias("near"), F.col("pair.b.n").alias("near_n"))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

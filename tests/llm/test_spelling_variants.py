@@ -54,5 +54,8 @@ def test_no_words_give_no_rows(spark):
 
 
 def test_pivots_are_the_cheapest_apart():
-    assert choose_pivots([0, 1, 2], [5, 1, 5]) == (0, 2)
-    assert choose_pivots([0, 3, 4, 6], [9, 0, 0, 2, 1, 0, 2]) == (4, 6)
+    counts = {"ab": 1, "bc": 9, "cd": 3, "xy": 5}
+    places = {"ab": 2, "bc": 3, "cd": 4, "xy": 0}
+    assert choose_pivots(places, places, counts) == (2, 4)
+    assert choose_pivots(places, places | {"ab": 8}, counts) == (2, 8)
+    assert choose_pivots(places, places, counts | {"cd": 20}) == (0, 2)
