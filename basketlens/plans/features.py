@@ -247,7 +247,32 @@ def test_matrix(log, info, test_pairs, train_pairs, corrected: bool = False) ->
 # Jobs over an input folder -------------------------------------------------
 
 
-def _matrix_job(spark, data_dir, which: str, corrected: bool, matrix_path: str | None) -> DataFrame:
+#: Tables that each matrix is built from.
+MATRIX_INPUTS = {
+    "train": ("user_log", "user_info", "train_pairs"),
+    "test": ("user_log", "user_info", "train_pairs", "test_pairs"),
+}
+
+#: To be raised when a feature's definition changes, so that no matrix of the old kind is read.
+FEATURES_VERSION = "v1"
+
+
+def inputs_version(spark: SparkSession, data_dir: str, which: str) -> str:
+    """A tag for the present content of the tables behind a matrix."""
+    return storage.contents_version(spark, *(tables.table_path(data_dir, name) for name in MATRIX_INPUTS[which]))
+
+
+def matrix_location(spark: SparkSession, data_dir: str, which: str, corrected: bool = False) -> str:
+    """Where the ``train`` or ``test`` matrix of the present inputs is kept. Changed
+    inputs have another place, so a finished matrix there is never outdated."""
+    name = f"{which}_corrected" if corrected else which
+    return storage.job_path(spark, data_dir, "matrices", FEATURES_VERSION, name, inputs_version(spark, data_dir, which))
+
+
+def build_matrix(spark: SparkSession, data_dir: str, which: str, corrected: bool = False, path: str | None = None) -> DataFrame:
+    """Builds a matrix from the log and writes it to ``path``, by default to
+    where :func:`stored_matrix` reads it."""
+    path = path or matrix_location(spark, data_dir, which, corrected)
     log = tables.user_log(spark, data_dir)
     info = tables.user_info(spark, data_dir)
     train = tables.train_pairs(spark, data_dir)
@@ -255,32 +280,39 @@ def _matrix_job(spark, data_dir, which: str, corrected: bool, matrix_path: str |
         matrix = train_matrix(log, info, train, corrected)
     else:
         matrix = test_matrix(log, info, tables.test_pairs(spark, data_dir), train, corrected)
-    name = f"{which}_corrected" if corrected else which
-    path = matrix_path or storage.job_path(spark, data_dir, "matrices", name)
     sinks.write_table(matrix, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(matrix.schema).parquet(path)
+
+
+def stored_matrix(spark: SparkSession, data_dir: str, which: str, corrected: bool = False) -> DataFrame:
+    """The matrix as stored earlier. It is built first only if there is none for
+    the present content of its input tables."""
+    path = matrix_location(spark, data_dir, which, corrected)
+    if storage.is_complete(spark, path):
+        return spark.read.parquet(path)
+    return build_matrix(spark, data_dir, which, corrected, path)
 
 
 def repeat_buyer_train_matrix(spark: SparkSession, data_dir: str, matrix_path: str | None = None) -> DataFrame:
-    """Builds the training matrix and writes it where the model job reads it."""
-    return _matrix_job(spark, data_dir, "train", False, matrix_path)
+    """Builds the training matrix and writes it where the model jobs read it."""
+    return build_matrix(spark, data_dir, "train", path=matrix_path)
 
 
 def repeat_buyer_test_matrix(spark: SparkSession, data_dir: str, matrix_path: str | None = None) -> DataFrame:
-    """Builds the scoring matrix and writes it where the model job reads it."""
-    return _matrix_job(spark, data_dir, "test", False, matrix_path)
+    """Builds the scoring matrix and writes it where the model jobs read it."""
+    return build_matrix(spark, data_dir, "test", path=matrix_path)
 
 
 def repeat_buyer_train_matrix_corrected(
     spark: SparkSession, data_dir: str, matrix_path: str | None = None
 ) -> DataFrame:
-    return _matrix_job(spark, data_dir, "train", True, matrix_path)
+    return build_matrix(spark, data_dir, "train", True, matrix_path)
 
 
 def repeat_buyer_test_matrix_corrected(
     spark: SparkSession, data_dir: str, matrix_path: str | None = None
 ) -> DataFrame:
-    return _matrix_job(spark, data_dir, "test", True, matrix_path)
+    return build_matrix(spark, data_dir, "test", True, matrix_path)
 
 
 def pair_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

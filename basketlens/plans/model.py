@@ -14,14 +14,16 @@ becomes a repeat buyer. Steps, all distributed:
   training rows only, and the probability of label 1 is read from the
   position the label indexer gave to label "1".
 
-The matrices are written as a table (or checkpointed) before fitting: every
-fit stage passes over the training rows, and a lost executor must not
-recompute the feature joins.
+Matrices and fitted models are stored. Every fit passes over the stored training
+rows, never over the log, and later jobs load what is there: a matrix is built
+again only when its input tables have changed, and a model can score new pairs
+without being trained again.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -32,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import count_when
+from basketlens.operators import filters
 from basketlens.plans import activity, features
 from basketlens.sources import sinks, storage, tables
 
@@ -123,6 +126,11 @@ def logistic(weighted: bool = True, max_iter: int = 50, reg_param: float = 0.02)
     return lr
 
 
+def unweighted_logistic() -> LogisticRegression:
+    """The lighter variant: no class weights, 10 iterations, regularisation 0.05."""
+    return logistic(weighted=False, max_iter=10, reg_param=0.05)
+
+
 def random_forest(num_trees: int = 200, seed: int = 42) -> RandomForestClassifier:
     """Class-weighted random forest on the indexed features."""
     return RandomForestClassifier(
@@ -162,12 +170,13 @@ def positive_index(model: PipelineModel) -> int | None:
     return labels.index("1") if "1" in labels else None
 
 
-def predict(model: PipelineModel, matrix: DataFrame, corrected: bool = False) -> DataFrame:
-    """user_id, merchant_id and prob, the probability of label 1, as FLOAT."""
+def predict(model: PipelineModel, matrix: DataFrame, corrected: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """user_id, merchant_id, the columns to ``carry`` along, and prob, the
+    probability of label 1, as FLOAT."""
     scored = model.transform(filled_features(matrix, corrected))
     idx = positive_index(model)
     prob = vector_to_array("probability")[idx] if idx is not None else F.lit(0.0)
-    return scored.select("user_id", "merchant_id", prob.cast("float").alias("prob"))
+    return scored.select("user_id", "merchant_id", *carry, prob.cast("float").alias("prob"))
 
 
 def prediction_counts(predictions: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -191,67 +200,32 @@ def auc(predictions_with_label: DataFrame) -> float:
 # Jobs over an input folder -------------------------------------------------
 
 
-def _inputs(spark, data_dir):
-    return (
-        tables.user_log(spark, data_dir),
-        tables.user_info(spark, data_dir),
-        tables.train_pairs(spark, data_dir),
-    )
-
-
-def _train_matrix(spark, data_dir, corrected=False) -> DataFrame:
-    log_df, info, train = _inputs(spark, data_dir)
-    return storage.materialise(features.train_matrix(log_df, info, train, corrected))
+#: The classifiers that can be trained, stored and compared, by name.
+CLASSIFIERS = {"weighted_logistic": logistic, "logistic": unweighted_logistic, "forest": random_forest}
 
 
-def train_and_score_matrices(log_df, info, train, to_score, corrected: bool = False, out_dir: str | None = None):
-    """Builds the training matrix and the matrix of the pairs to score in
-    one pass: the two pair lists are stacked, meet the feature aggregates
-    once, and the result is split again.
+def trained_model(spark: SparkSession, data_dir: str, name: str = "weighted_logistic", corrected: bool = False) -> PipelineModel:
+    """The model of :data:`CLASSIFIERS` for the present training tables: loaded if
+    it is stored, else fitted on the stored training matrix and kept.
 
-    With ``out_dir`` both matrices are written there as one table split
-    into ``is_train=true`` and ``is_train=false`` folders and read back,
-    which is where the model reads them; otherwise the stacked matrix is
-    checkpointed.
-    """
-    stacked = train.select(
-        "user_id", "merchant_id", "label", F.lit(None).cast("double").alias("prob"), F.lit(True).alias("is_train")
-    ).unionByName(
-        to_score.select(
-            "user_id",
-            "merchant_id",
-            F.lit(None).cast("int").alias("label"),
-            (F.col("prob") if "prob" in to_score.columns else F.lit(None)).cast("double").alias("prob"),
-            F.lit(False).alias("is_train"),
-        )
-    )
-    matrix = features.feature_matrix(stacked, log_df, info, train, corrected)
-    if out_dir is None:
-        both = storage.materialise(matrix)
-    else:
-        sinks.write_table(matrix, out_dir, partition_by=["is_train"])
-        both = log_df.sparkSession.read.schema(matrix.schema).parquet(out_dir)
-    cols = features.feature_columns(corrected)
-    train_m = both.where(F.col("is_train")).select("user_id", "merchant_id", "label", *cols)
-    score_m = both.where(~F.col("is_train")).select("user_id", "merchant_id", "prob", *cols)
-    return train_m, score_m
+    A marker is written last, so a model whose writing was stopped is fitted again."""
+    kind = f"{name}_corrected" if corrected else name
+    version = features.inputs_version(spark, data_dir, "train")
+    path = storage.job_path(spark, data_dir, "models", features.FEATURES_VERSION, kind, version)
+    if not storage.is_complete(spark, f"{path}/finished"):
+        matrix = features.stored_matrix(spark, data_dir, "train", corrected)
+        fit_pipeline(matrix, CLASSIFIERS[name](), corrected).write().overwrite().save(f"{path}/model")
+        spark.createDataFrame([(name,)], "model string").write.mode("overwrite").parquet(f"{path}/finished")
+    return PipelineModel.load(f"{path}/model")
 
 
-def score_matrices(train_m: DataFrame, score_m: DataFrame, classifier, corrected: bool = False) -> DataFrame:
-    """Fits the pipeline on the training matrix only and scores the other
-    matrix: user_id, merchant_id, prob."""
-    fitted = fit_pipeline(train_m, classifier, corrected)
-    return predict(fitted, score_m, corrected)
-
-
-def _score_test_pairs(spark, data_dir, classifier, name, out_path, report_counts=False, corrected=False) -> DataFrame:
-    log_df, info, train = _inputs(spark, data_dir)
-    job_dir = storage.job_path(spark, data_dir, "models", name)
-    train_m, test_m = train_and_score_matrices(
-        log_df, info, train, tables.test_pairs(spark, data_dir), corrected, out_dir=f"{job_dir}/matrices"
-    )
-    predictions = storage.materialise(score_matrices(train_m, test_m, classifier, corrected))
-    path = out_path or f"{job_dir}/predictions"
+def _score_test_pairs(spark, data_dir, classifier, out_path, report_counts=False, corrected=False) -> DataFrame:
+    """Scores the stored matrix of the test pairs and writes the predictions as CSV."""
+    fitted = trained_model(spark, data_dir, classifier, corrected)
+    test_m = features.stored_matrix(spark, data_dir, "test", corrected)
+    predictions = storage.materialise(predict(fitted, test_m, corrected))
+    name = f"{classifier}_corrected" if corrected else classifier
+    path = out_path or storage.job_path(spark, data_dir, "predictions", name)
     sinks.write_csv(predictions, path)
     if report_counts:
         counts = prediction_counts(predictions)
@@ -265,26 +239,83 @@ def repeat_buyer_scoring(spark: SparkSession, data_dir: str, out_path: str | Non
     """Trains the weighted logistic model (50 iterations, regularisation
     0.02) on the training matrix and scores the test pairs; writes the
     predictions as CSV and the counts at or above / below 0.5."""
-    return _score_test_pairs(spark, data_dir, logistic(), "logistic", out_path, report_counts=True)
+    return _score_test_pairs(spark, data_dir, "weighted_logistic", out_path, report_counts=True)
 
 
 def repeat_buyer_scoring_corrected(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """As repeat_buyer_scoring, but trained and applied on the corrected
     matrices (bounded periods, purchase rate, distinct counts, no own-label
     leak), to compare quality with the default features."""
-    return _score_test_pairs(spark, data_dir, logistic(), "logistic_corrected", out_path, corrected=True)
+    return _score_test_pairs(spark, data_dir, "weighted_logistic", out_path, corrected=True)
 
 
 def repeat_buyer_scoring_unweighted(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """As repeat_buyer_scoring with an unweighted logistic model, 10
     iterations and regularisation 0.05."""
-    clf = logistic(weighted=False, max_iter=10, reg_param=0.05)
-    return _score_test_pairs(spark, data_dir, clf, "logistic_unweighted", out_path)
+    return _score_test_pairs(spark, data_dir, "logistic", out_path)
 
 
 def repeat_buyer_scoring_forest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """As repeat_buyer_scoring with a class-weighted forest of 200 trees."""
-    return _score_test_pairs(spark, data_dir, random_forest(), "forest", out_path)
+    return _score_test_pairs(spark, data_dir, "forest", out_path)
+
+
+def model_weights(model: PipelineModel, corrected: bool = False) -> list[tuple[str, float]]:
+    """A logistic model's weight for each feature as the model sees it (unscaled,
+    categories as their index), and its ``intercept``, for the score whose
+    logistic function is the probability of label 1. Without any label 1 in
+    training the intercept is minus infinity, without any 0 infinity."""
+    names = features.feature_columns(corrected)
+    labels = list(model.stages[1].labels)
+    if len(labels) < 2:
+        return [*((name, 0.0) for name in names), ("intercept", math.inf if labels == ["1"] else -math.inf)]
+    fitted = model.stages[3]
+    # The fitted score is that of the label indexed as 1.
+    sign = 1.0 if labels[1] == "1" else -1.0
+    return [(n, sign * w) for n, w in zip([*names, "intercept"], [*fitted.coefficients.toArray().tolist(), fitted.intercept])]
+
+
+def repeat_buyer_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives repeat buying: the 22 weights and the intercept of the weighted
+    logistic model, which is fitted on the stored training matrix and kept."""
+    fitted = trained_model(spark, data_dir, "weighted_logistic")
+    return spark.createDataFrame(model_weights(fitted), "term string, weight double")
+
+
+FOLDS = 3
+
+
+def compare_classifiers(matrix: DataFrame, train_pairs: DataFrame) -> dict[str, float | None]:
+    """Each classifier's mean area under the ROC curve over users it did not learn
+    from; None where no fold holds both labels.
+
+    Users are dealt into folds by a hash, the same for all classifiers. The labels
+    of the fold that is held out also reach a feature, ``old_customer``, and are
+    taken out of it, for rows to learn from as well as rows to predict."""
+    fold = F.pmod(F.xxhash64("user_id", F.lit(11)), F.lit(FOLDS))
+    positives = filters.with_label(train_pairs, 1).groupBy("merchant_id", fold.alias("fold")).agg(F.count("*").alias("in_fold"))
+    areas = {name: [] for name in CLASSIFIERS}
+    for held in range(FOLDS):
+        known = matrix.join(positives.where(F.col("fold") == held).drop("fold"), "merchant_id", "left")
+        known = known.withColumn("old_customer", F.col("old_customer") - F.coalesce("in_fold", F.lit(0)))
+        known = storage.materialise(known.select(*matrix.columns, (fold == held).alias("held_out")))
+        fit_rows, test_rows = known.where("not held_out"), known.where("held_out")
+        if test_rows.agg(F.count_distinct("label")).first()[0] < 2:
+            continue
+        for name, classifier in CLASSIFIERS.items():
+            fitted = fit_pipeline(fit_rows, classifier())
+            areas[name].append(auc(predict(fitted, test_rows, carry=("label",))))
+    return {name: sum(found) / len(found) if found else None for name, found in areas.items()}
+
+
+def repeat_buyer_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares the classifiers on held-out labelled pairs, trains the best one
+    (of equals, the first by name) on all of them and keeps it for scoring."""
+    matrix = features.stored_matrix(spark, data_dir, "train")
+    areas = compare_classifiers(matrix, tables.train_pairs(spark, data_dir))
+    best = min(areas, key=lambda name: (-(areas[name] or 0.0), name))
+    trained_model(spark, data_dir, best)
+    return spark.createDataFrame([(name, area, name == best) for name, area in areas.items()], "model string, auc double, chosen boolean")
 
 
 def repeat_buyer_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,18 +340,14 @@ def held_out(user_id, share: float = HOLDOUT_SHARE, seed: int = 7):
 def repeat_buyer_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holds out a fifth of the users' labelled pairs, trains the weighted
     logistic model on the rest and reports the held-out ranking quality."""
-    log, info = tables.user_log(spark, data_dir), tables.user_info(spark, data_dir)
-    pairs = tables.train_pairs(spark, data_dir)
+    log_df, info, pairs = (tables.read_table(spark, data_dir, name) for name in features.MATRIX_INPUTS["train"])
     # Features are built from the labels of the fit pairs alone.
     fit_pairs = pairs.where(~held_out(F.col("user_id")))
-    fit_rows = storage.materialise(features.train_matrix(log, info, fit_pairs))
-    test_rows = storage.materialise(features.test_matrix(log, info, pairs.where(held_out(F.col("user_id"))), fit_pairs))
+    fit_rows = storage.materialise(features.train_matrix(log_df, info, fit_pairs))
+    test_rows = storage.materialise(features.test_matrix(log_df, info, pairs.where(held_out(F.col("user_id"))), fit_pairs))
     matrix = fit_rows.withColumn("held_out", F.lit(False)).union(test_rows.withColumn("held_out", F.lit(True)))
     model = fit_pipeline(fit_rows, logistic())
-    scored = predict(model, test_rows).join(
-        test_rows.select("user_id", "merchant_id", "label").distinct(), ["user_id", "merchant_id"]
-    )
-    scored = storage.materialise(scored)
+    scored = storage.materialise(predict(model, test_rows, carry=("label",)))
     area = auc(scored)
     pr = BinaryClassificationEvaluator(rawPredictionCol="prob", labelCol="label", metricName="areaUnderPR")
     area_pr = pr.evaluate(scored.select(F.col("prob").cast("double"), F.col("label").cast("double")))
@@ -342,37 +369,35 @@ def repeat_buyer_model_evaluation(spark: SparkSession, data_dir: str) -> DataFra
 def score_new_buyer_pairs(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Scores every pair with a purchase on the sale day, not only the given
     test pairs, with the weighted logistic model; writes them as a table."""
-    log_df, info, train = _inputs(spark, data_dir)
-    candidates = storage.materialise(activity.new_buyer_pairs(log_df).select("user_id", "merchant_id"))
-    job_dir = storage.job_path(spark, data_dir, "models", "new_buyer_pairs")
-    train_m, cand_m = train_and_score_matrices(log_df, info, train, candidates, out_dir=f"{job_dir}/matrices")
-    path = table_path or f"{job_dir}/scores"
-    sinks.write_table(score_matrices(train_m, cand_m, logistic()), path)
+    log_df, info, train = (tables.read_table(spark, data_dir, name) for name in features.MATRIX_INPUTS["train"])
+    candidates = activity.new_buyer_pairs(log_df).select("user_id", "merchant_id")
+    matrix = storage.materialise(features.test_matrix(log_df, info, candidates, train))
+    path = table_path or storage.job_path(spark, data_dir, "predictions", "new_buyer_pairs")
+    sinks.write_table(predict(trained_model(spark, data_dir), matrix), path)
     return spark.read.parquet(path)
 
 
 def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix = _train_matrix(spark, data_dir)
+    matrix = features.stored_matrix(spark, data_dir, "train")
     return class_weights(matrix).select("user_id", "merchant_id", "label", WEIGHT_COL)
 
 
 def categorical_feature_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categorical_feature_index(_train_matrix(spark, data_dir))
+    return categorical_feature_index(features.stored_matrix(spark, data_dir, "train"))
 
 
 def assembled_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembled_features(_train_matrix(spark, data_dir))
+    return assembled_features(features.stored_matrix(spark, data_dir, "train"))
 
 
 def feature_scaling_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_scaling(assembled_features(_train_matrix(spark, data_dir)))
+    return feature_scaling(assembled_features(features.stored_matrix(spark, data_dir, "train")))
 
 
 def feature_scaling_test_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring matrix on the training matrix's scale: no row to score
     has a part in the standard deviations."""
-    log_df, info, train = _inputs(spark, data_dir)
-    train_m, test_m = train_and_score_matrices(log_df, info, train, tables.test_pairs(spark, data_dir))
+    train_m, test_m = (features.stored_matrix(spark, data_dir, which) for which in ("train", "test"))
     return feature_scaling(assembled_features(test_m), fitted_on=assembled_features(train_m))
 
 

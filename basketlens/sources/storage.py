@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,6 +45,16 @@ def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "basketlens", dataset_tag(data_dir), *parts])
 
 
+def contents_version(spark: SparkSession, *paths: str) -> str:
+    """A short tag for the present files of some tables: their names, sizes and
+    times of change. It changes with any of them, in whichever order files are
+    listed. No file is opened; only a count and a sum reach the Spark driver."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = files.load(list(paths)).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("file"))
+    total = found.agg(F.count("*"), F.sum("file")).first()
+    return hashlib.sha1(f"{paths} {tuple(total)}".encode("utf-8")).hexdigest()[:12]
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -15,9 +15,10 @@ def split_matrix(spark, sf_mid):
     log = tables.user_log(spark, sf_mid)
     info = tables.user_info(spark, sf_mid)
     train = tables.train_pairs(spark, sf_mid)
-    matrix = features.train_matrix(log, info, train).withColumn("held", model.held_out(F.col("user_id")))
-    matrix = matrix.checkpoint()
-    return matrix.where(~F.col("held")), matrix.where(F.col("held"))
+    held = model.held_out(F.col("user_id"))
+    # No feature sees the labels of the pairs that are held out.
+    fit_pairs = train.where(~held)
+    return features.train_matrix(log, info, fit_pairs).checkpoint(), features.test_matrix(log, info, train.where(held), fit_pairs).checkpoint()
 
 
 @pytest.mark.parametrize(
@@ -88,7 +89,5 @@ def test_corrected_features_also_rank_held_out_pairs(spark, sf_mid):
         "held", model.held_out(F.col("user_id"))
     ).checkpoint()
     fit_rows, held = matrix.where(~F.col("held")), matrix.where(F.col("held"))
-    scored = model.score_matrices(fit_rows, held, model.logistic(), corrected=True).join(
-        held.select("user_id", "merchant_id", "label"), ["user_id", "merchant_id"]
-    )
-    assert model.auc(scored) > 0.7
+    fitted = model.fit_pipeline(fit_rows, model.logistic(), corrected=True)
+    assert model.auc(model.predict(fitted, held, corrected=True, carry=("label",))) > 0.7
