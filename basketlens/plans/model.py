@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import count_when
 from basketlens.operators import filters
 from basketlens.plans import activity, features
-from basketlens.sources import sinks, storage, tables
+from basketlens.sources import log_lines, sinks, storage, tables
 
 log = logging.getLogger(__name__)
 
@@ -144,9 +144,12 @@ def random_forest(num_trees: int = 200, seed: int = 42) -> RandomForestClassifie
 
 def fit_pipeline(train_matrix: DataFrame, classifier, corrected: bool = False) -> PipelineModel:
     """Fits assembler, label indexer, categorical indexer, classifier and
-    label decoder on the training rows."""
+    label decoder on the training rows. If all rows have one label, there is
+    nothing to balance and the model always gives that label."""
     cols = features.feature_columns(corrected)
     train = class_weights(filled_features(train_matrix, corrected))
+    if train_matrix.select("label").distinct().count() == 1:
+        train = train.withColumn(WEIGHT_COL, F.lit(1.0))
     stages = [
         VectorAssembler(inputCols=cols, outputCol="features"),
         StringIndexer(inputCol="label", outputCol=LABEL_INDEX_COL),
@@ -377,6 +380,32 @@ def score_new_buyer_pairs(spark: SparkSession, data_dir: str, table_path: str |
     return spark.read.parquet(path)
 
 
+def rescore_with_late_rows(spark: SparkSession, data_dir: str, late: DataFrame, out_dir: str) -> DataFrame:
+    """The stored model's probability for each row of the stored scoring matrix,
+    before and after ``late`` log rows are counted as well.
+
+    Neither the model nor the first matrix sees late rows. The refreshed matrix and
+    the new predictions (CSV) are kept in ``out_dir``."""
+    fitted = trained_model(spark, data_dir)
+    log_df, info, train, test = (tables.read_table(spark, data_dir, name) for name in features.MATRIX_INPUTS["test"])
+    refreshed = features.test_matrix(log_df.unionByName(late.select(*log_df.columns)), info, test, train)
+    sinks.write_table(refreshed, f"{out_dir}/matrix")
+    matrix = spark.read.schema(refreshed.schema).parquet(f"{out_dir}/matrix")
+    # A pair has a row for each profile of its user; profiles that are equal score alike.
+    profile = ("age_range", "gender")
+    after = predict(fitted, matrix, carry=profile).withColumnRenamed("prob", "prob_after")
+    before = predict(fitted, features.stored_matrix(spark, data_dir, "test"), carry=profile).distinct().withColumnRenamed("prob", "prob_before")
+    scored = storage.materialise(after.join(before, ["user_id", "merchant_id", *profile]).select("user_id", "merchant_id", "prob_before", "prob_after"))
+    sinks.write_csv(scored.select("user_id", "merchant_id", F.col("prob_after").alias("prob")), f"{out_dir}/predictions")
+    return scored
+
+
+def repeat_buyer_rescoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refreshes the repeat-buyer scores with the usable rows of late log files."""
+    late = log_lines.usable_rows(log_lines.parse_lines(tables.log_lines(spark, data_dir)))
+    return rescore_with_late_rows(spark, data_dir, late, out_dir or storage.job_path(spark, data_dir, "predictions", "rescoring"))
+
+
 def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = features.stored_matrix(spark, data_dir, "train")
     return class_weights(matrix).select("user_id", "merchant_id", "label", WEIGHT_COL)

@@ -1,6 +1,7 @@
 """Jobs that keep the log as stored tables.
 
 * the typed load of raw deliveries, with quarantine (see sources.log_lines);
+* the item rankings of the days that late deliveries touch;
 * the log stored split by day, so a one-day report reads only that day;
 * the replacement of a stored log with one day's rows, staged first.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions import codes
-from basketlens.operators import filters
+from basketlens.operators import filters, ranking
 from basketlens.sources import log_lines, schemas, sinks, storage, tables
 
 # The exact day text kept beside the time_stamp folder key: folder names
@@ -91,6 +92,52 @@ def replace_with_day(
     return overwrite_from_itself(spark, table_path, staging_path, lambda log: filters.on_day(log, day))
 
 
+LATE_RANKS = T.StructType(
+    [
+        T.StructField("time_stamp", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("n_events", T.LongType()),
+        T.StructField("n_late", T.LongType()),
+    ]
+)
+
+
+def hot_items_with_late_rows(log: DataFrame, late: DataFrame, days: DataFrame, k: int = 100) -> DataFrame:
+    """The top items of each of the ``days`` over the log and the late rows
+    together, and how many of an item's events came late."""
+    columns = ["time_stamp", "item_id", "action_type"]
+    both = log.select(*columns, F.lit(0).alias("late")).union(late.select(*columns, F.lit(1).alias("late")))
+    rows = filters.with_actions(both, codes.ENGAGEMENT_ACTIONS).join(days, "time_stamp", "left_semi")
+    counts = rows.groupBy("time_stamp", "item_id").agg(F.count("*").alias("n_events"), F.sum("late").alias("n_late"))
+    return ranking.top_k_per_group(counts, ["time_stamp"], "n_events", "item_id", k).select(*LATE_RANKS.names)
+
+
+def backfill_late_files(spark: SparkSession, log: DataFrame, files_path: str, target_dir: str) -> DataFrame:
+    """Adds late text files under ``files_path`` to the stored log and ranks the
+    items of the days they touch anew; returns the stored rankings of all days
+    touched so far.
+
+    ``target_dir`` keeps the delivered rows with their quarantine, the ledger of
+    finished files, and the rankings in a folder for each day. Other days'
+    folders stay as they are. Files count as finished only when their days are
+    ranked, so a rerun after a stop neither loses nor repeats anything.
+    """
+    stored, ranks = f"{target_dir}/lines", f"{target_dir}/rankings"
+
+    def rank_touched_days(files: DataFrame) -> None:
+        late = log_lines.read_loaded(spark, stored)
+        days = late.join(files, "file_name", "left_semi").select("time_stamp").where("time_stamp is not null").distinct()
+        # Day texts can be empty or long; a checksum always makes a folder name.
+        fresh = hot_items_with_late_rows(log, late, days).withColumn("day", F.md5("time_stamp"))
+        fresh.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(ranks)
+
+    log_lines.load_log_lines(spark, log_lines.scan_text_files(spark, files_path), stored, f"{target_dir}/ledger", rank_touched_days)
+    if not storage.path_exists(spark, ranks):
+        return spark.createDataFrame([], LATE_RANKS)
+    return spark.read.schema(LATE_RANKS).parquet(ranks).select(*LATE_RANKS.names)
+
+
 # Jobs over an input folder -------------------------------------------------
 
 
@@ -112,20 +159,14 @@ def overwrite_log_with_day(spark: SparkSession, data_dir: str, table_path: str |
 # Version of the line parser's output. Files are loaded once, so a change to
 # the parsing rules loads into a fresh table instead of keeping rows parsed
 # by the old rules.
-PARSER_VERSION = "v1"
+PARSER_VERSION = "v2"
 
 
 def load_log_lines_job(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Loads every delivered file of log_lines once into the typed log table,
     with unusable lines quarantined; returns the table's rows."""
     root = target_dir or storage.job_path(spark, data_dir, "tables", "delivered_log", PARSER_VERSION)
-    return log_lines.load_log_lines(
-        spark,
-        tables.log_lines(spark, data_dir),
-        f"{root}/typed",
-        f"{root}/quarantine",
-        f"{root}/ledger",
-    )
+    return log_lines.load_log_lines(spark, tables.log_lines(spark, data_dir), f"{root}/lines", f"{root}/ledger")
 
 
 # Checking SQL (DuckDB) over views named after the input tables -------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.sources import log_lines, schemas
@@ -50,12 +51,12 @@ def test_parse_rules(spark):
 
 def test_load_is_once_per_file(spark, scratch):
     root = os.path.join(scratch, "load_once")
-    paths = (f"{root}/typed", f"{root}/quarantine", f"{root}/ledger")
+    paths = (f"{root}/lines", f"{root}/ledger")
     first = log_lines.load_log_lines(spark, _lines(spark), *paths).collect()
     again = log_lines.load_log_lines(spark, _lines(spark), *paths).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert len(first) == 8
-    quarantine = log_lines.read_quarantine(spark, paths[1]).collect()
+    quarantine = log_lines.read_quarantine(spark, paths[0]).collect()
     assert sorted(r.line_no for r in quarantine) == [7, 8, 10, 11]
     # A new delivery adds only its own rows.
     more = _lines(spark, [("c.csv", 1, "11,400,40,800,95,1111,1")])
@@ -66,16 +67,33 @@ def test_load_is_once_per_file(spark, scratch):
 
 def test_rerun_after_stop_before_ledger_adds_nothing_twice(spark, scratch):
     root = os.path.join(scratch, "load_stop")
-    typed, quarantine, ledger = f"{root}/typed", f"{root}/quarantine", f"{root}/ledger"
-    parsed = log_lines.parse_lines(_lines(spark))
-    # Simulate a stop after the rows were written but before the ledger was.
-    log_lines.usable_rows(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "file_name"
-    ).parquet(typed)
-    loaded = log_lines.load_log_lines(spark, _lines(spark), typed, quarantine, ledger)
+
+    def stop(files):
+        raise RuntimeError("stopped after the rows were written, before the ledger was")
+
+    with pytest.raises(RuntimeError):
+        log_lines.load_log_lines(spark, _lines(spark), f"{root}/lines", f"{root}/ledger", stop)
+    loaded = log_lines.load_log_lines(spark, _lines(spark), f"{root}/lines", f"{root}/ledger")
     assert loaded.count() == 8
 
 
+def test_large_files_are_read_in_parts_with_the_same_line_numbers(spark, scratch):
+    folder = os.path.join(scratch, "raw_large")
+    os.makedirs(os.path.join(folder, "more"))
+    # Made-up lines of very different lengths, the last without a newline.
+    texts = {"a.csv": ["x" * (i * 37 % 900) + str(i) for i in range(3000)], "more/a.csv": ["", "é", "1,2", ""] * 500 + ["end"]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert spark.read.text(os.path.join(folder, "a.csv")).rdd.getNumPartitions() > 10
+        got = {(r.file_name, r.line_no): r.line for r in log_lines.scan_text_files(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+
+
 def test_scan_text_files_numbers_lines(spark, scratch):
     folder = os.path.join(scratch, "raw_drop")
     os.makedirs(folder, exist_ok=True)
@@ -127,8 +145,8 @@ def test_every_line_is_loaded_quarantined_or_skipped(spark, sf_mid, scratch):
 
     lines = input_tables.log_lines(spark, sf_mid)
     root = os.path.join(scratch, "load_all")
-    loaded = log_lines.load_log_lines(spark, lines, f"{root}/typed", f"{root}/quarantine", f"{root}/ledger")
-    quarantined = log_lines.read_quarantine(spark, f"{root}/quarantine")
+    loaded = log_lines.load_log_lines(spark, lines, f"{root}/lines", f"{root}/ledger")
+    quarantined = log_lines.read_quarantine(spark, f"{root}/lines")
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
     skipped = lines.where((text == "") | (text == log_lines.HEADER)).count()
     assert loaded.count() + quarantined.count() + skipped == lines.count()

@@ -79,13 +79,23 @@ def test_stored_matrix_and_model_are_used_until_inputs_change(spark, data_dir, m
     assert place != features.matrix_location(spark, data_dir, "train")
 
 
-def test_weights_without_both_labels():
-    class Stages:
-        def __init__(self, labels):
-            self.stages = [None, type("Indexer", (), {"labels": labels})]
-
-    assert model.model_weights(Stages(["0"]))[-1] == ("intercept", -math.inf)
-    assert model.model_weights(Stages(["1"]))[-1] == ("intercept", math.inf)
+def test_late_rows_change_only_the_second_score(spark, data_dir, scratch):
+    rescored = model.repeat_buyer_rescoring(spark, data_dir)
+    before = sorted(map(tuple, model.repeat_buyer_scoring(spark, data_dir).collect()))
+    assert sorted((r.user_id, r.merchant_id, r.prob_before) for r in rescored.collect()) == before
+    assert rescored.where("prob_before <> prob_after").count() > 0
+    none = tables.user_log(spark, data_dir).limit(0)
+    unchanged = model.rescore_with_late_rows(spark, data_dir, none, f"{scratch}/{uuid.uuid4().hex}")
+    assert sorted((r.user_id, r.merchant_id, r.prob_after) for r in unchanged.collect()) == before
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_label_is_always_predicted(spark, data_dir, label):
+    matrix = features.stored_matrix(spark, data_dir, "train").withColumn("label", F.lit(label))
+    for classifier in (model.logistic(), model.random_forest(num_trees=3)):
+        fitted = model.fit_pipeline(matrix, classifier)
+        assert {r.prob for r in model.predict(fitted, matrix).collect()} == {label}
+    assert model.model_weights(fitted)[-1] == ("intercept", math.inf if label else -math.inf)
 
 
 def test_held_out_labels_do_not_reach_predictions(spark, sf_small, monkeypatch):
