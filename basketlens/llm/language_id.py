@@ -28,7 +28,8 @@ SAMPLE_DOCUMENTS, SAMPLE_LETTERS = 60, 16_000
 #: Letters in a block, and text that one pass parses.
 BLOCK, PASS_BYTES = 128, 2 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and some numbers such as fractions, which are told apart one by one.
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 #: Letters and everything beyond ASCII stand for themselves, the rest for a gap.
 FOLDED = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in ta.LOWER], np.uint8)
@@ -129,19 +130,23 @@ class Languages:
         cost = self.phrases(texts) * self.cost
         chance = np.exp(np.maximum(cost.min(1, keepdims=True) - cost, -700))
         best = cost.argmin(1)
-        spelled = [bool(LETTER.search(t.as_py() or "")) for t in texts]
+        spelled = [any(m[0].isalpha() for m in MAYBE_LETTER.finditer(t.as_py() or "")) for t in texts]
         return [self.names[b] if s else UNKNOWN for b, s in zip(best, spelled)], np.where(spelled, 1 / chance.sum(1), 0.0)
 
 
 def fit(docs: DataFrame) -> Languages:
     """Learns from ``docs`` (``doc_id``, ``text``, ``lang``): of each language,
     SAMPLE_DOCUMENTS documents that a hash chooses, and SAMPLE_LETTERS letters of
-    those. Rows without a language or text are not used."""
+    those. The letters come from a place in the text that a hash chooses too (after
+    its end the text begins anew), for many texts open with the same lines. Rows
+    without a language or text are not used."""
     known = docs.where("lang is not null and doc_id is not null and text is not null")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("doc_id", "lang", place.alias("place")).where(F.col("place") <= SAMPLE_DOCUMENTS).select("doc_id").distinct()
+    start = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text"), F.lit(1))).cast("int")
+    turned = F.concat(F.substring("text", start + 1, F.lit(SAMPLE_LETTERS)), F.left("text", F.least(start, F.lit(SAMPLE_LETTERS))))
     samples: dict[str, list[str]] = {}
-    for row in only(known, chosen).select("lang", F.left("text", F.lit(SAMPLE_LETTERS)).alias("text")).orderBy("doc_id").collect():
+    for row in only(known, chosen).select("lang", turned.alias("text")).orderBy("doc_id").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     return Languages.learn(samples)
 

@@ -178,7 +178,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``; most stay where they
     are read."""
     maybe = may_be_in(docs, ids)
-    return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti").select(*docs.columns))
+    return docs.where(~maybe).union(docs.where(maybe).join(ids, "doc_id", "left_anti").select(*ta.columns(docs)))
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -357,7 +357,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
     dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
     again = repeated.join(dropped, "doc_id", "left_anti")
-    return without(docs, dropped.union(again)).union(only(docs, again).dropDuplicates(["doc_id"]).select(*docs.columns))
+    return without(docs, dropped.union(again)).union(only(docs, again).dropDuplicates(["doc_id"]).select(*ta.columns(docs)))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

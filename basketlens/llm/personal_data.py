@@ -67,7 +67,7 @@ def emails(text: str) -> list[tuple[int, int]]:
 def identifiers(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of plain identifiers, by kind and then start."""
     found = [(0, *span) for span in emails(text)] if "@" in text else []
-    found += [(1, *m.span()) for m in ADDRESS.finditer(text) if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split("."))]
+    found += [(1, *m.span()) for m in ADDRESS.finditer(text) if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
     found += [(2, *m.span()) for m in CARD.finditer(text) if len(m[0]) >= 16 and 16 <= len(digits := NOT_DIGITS.sub("", m[0])) <= 19 and luhn(digits)]
     if "+" in text:
         found += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(NOT_DIGITS.sub("", m[0])) <= 15]

@@ -112,21 +112,29 @@ def fit(docs: DataFrame, good: DataFrame, fitted_on: int = FITTED_ON) -> Classif
     """Learns from ``docs`` (``doc_id``, ``text``), of which ``good`` holds the
     ids of trusted ones.
 
-    About ``fitted_on`` documents are used, or all if there are fewer; a hash of
-    doc_id chooses them. Only their features reach the Spark driver. Without at
-    least ten good and ten other documents there is no classifier.
+    About ``fitted_on`` documents and as many trusted ones are used, or all if
+    there are fewer; a hash of doc_id chooses them. The two are sampled apart, so
+    that few trusted documents are all used, however large the corpus is. Only the
+    samples' features reach the Spark driver. Without at least ten trusted and
+    twenty documents there is no classifier. Null texts count as empty ones,
+    repeated rows as often as they occur, and other columns are ignored.
     """
-    share = min(1.0, fitted_on / max(1, docs.select("doc_id").count()))
-    chosen = lambda df: df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     describe = F.arrow_udf(feature_bytes(), "binary").asNondeterministic()
-    trusted = chosen(good).select("doc_id").distinct().withColumn("good", F.lit(True))
-    sample = chosen(docs).select("doc_id", describe("text").alias("row")).join(trusted, "doc_id", "left")
-    found = sample.select(F.col("good").isNotNull(), "row").collect()
-    rows = np.array([np.frombuffer(r[1], np.float32) for r in found]).reshape(-1, N_FEATURES)
-    is_good = np.array([r[0] for r in found], bool)
-    if is_good.sum() < 10 or len(rows) < 20:
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        share = min(1.0, fitted_on / max(1, ids.count()))
+        return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+    def rows(sample: DataFrame) -> np.ndarray:
+        found = sample.select(describe("text").alias("row")).collect()
+        return np.array([np.frombuffer(row[0], np.float32) for row in found]).reshape(-1, N_FEATURES)
+
+    docs = docs.select("doc_id", "text")
+    present = docs.select("doc_id").join(good.select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted, mixed = rows(docs.join(chosen(present).distinct(), "doc_id", "left_semi")), rows(chosen(docs))
+    if len(trusted) < 10 or len(mixed) < 20:
         return None
-    return minimise(rows[is_good], rows, estimate_prior(rows[is_good], rows))
+    return minimise(trusted, mixed, estimate_prior(trusted, mixed))
 
 
 def feature_bytes():

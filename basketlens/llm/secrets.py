@@ -30,6 +30,8 @@ PATTERNS = (
 )
 LEAST_VALUE = 12
 
+#: Declared, for a first run that was stopped leaves a ledger without any file.
+LEDGER = "_blob string, rules int, secrets array<struct<kind:string,start:int,end:int>>"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -64,12 +66,12 @@ def find_secrets(docs: DataFrame, ledger_path: str, rules: int = RULES) -> DataF
     blob = F.sha2(F.coalesce("text", F.lit("")), 256)
     unseen = docs.select(blob.alias("_blob"), "text")
     if storage.path_exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).where(F.col("rules") == rules).select("_blob")
+        done = spark.read.schema(LEDGER).parquet(ledger_path).where(F.col("rules") == rules).select("_blob")
         unseen = unseen.join(done, "_blob", "left_anti")
     fresh = unseen.dropDuplicates(["_blob"]).select("_blob", F.lit(rules).alias("rules"), scanner()("text").alias("secrets"))
     fresh.write.mode("append").parquet(ledger_path)
     # Most contents have no secret, so only the others are joined.
-    ledger = spark.read.parquet(ledger_path).where((F.col("rules") == rules) & (F.size("secrets") > 0))
+    ledger = spark.read.schema(LEDGER).parquet(ledger_path).where((F.col("rules") == rules) & (F.size("secrets") > 0))
     kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("secrets", "_blob")), blob.alias("_blob"))
     found = kept.join(ledger.dropDuplicates(["_blob"]).select("_blob", "secrets"), "_blob", "left")
     return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS))).drop("_blob")

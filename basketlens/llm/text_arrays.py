@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.sources.tables import table_path
@@ -85,6 +85,11 @@ def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
 
 
+def columns(df: DataFrame) -> list[Column]:
+    """All columns, whatever characters their names hold."""
+    return [F.col(f"`{name}`") for name in df.columns]
+
+
 def replace_columns(df: DataFrame, found: str, *names: str) -> DataFrame:
     """Turns the fields of the struct ``found`` into columns; a column of the
     same name, whatever its case, gives way."""

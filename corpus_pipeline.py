@@ -2,6 +2,11 @@
 
 Each stage reads the table that the stage before it wrote, so a lost executor
 or a stopped run costs one stage.
+
+Every stage keeps the columns of its input, whatever their names, and gives an
+empty table for an empty one. Texts that are null or empty have no near
+duplicates, benchmark passages or personal data, and no tokens; repeated rows
+with one doc_id count as copies of one document.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import bpe, decontamination, near_duplicates, personal_data, quality_classifier
+from basketlens.llm import bpe, decontamination, near_duplicates, personal_data, quality_classifier, text_arrays
 from basketlens.sources import storage
 from basketlens.sources.tables import table_path
 
@@ -30,13 +35,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that quote the benchmark."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return decontamination.find_contamination(docs, benchmark).where(~F.col("contaminated")).select(*docs.columns)
+    # Packed, for the columns that are added could replace some of the documents' own.
+    rows = docs.select("text", F.struct(*text_arrays.columns(docs)).alias("document"))
+    return decontamination.find_contamination(rows, benchmark).where(~F.col("contaminated")).select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by its kind and counts the characters anew."""
     redacted = docs.withColumn("text", personal_data.redact("text"))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*text_arrays.columns(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,6 +51,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.encode(docs).withColumn("n_tokens", F.size("tokens").cast("bigint")).drop("text", "decoded")
 
 
+ROW_GROUP_BYTES = 16 << 20
+
 STAGES = [
     ("quality", keep_good),
     ("near_duplicates", drop_near_duplicates),
@@ -58,6 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = storage.job_path(spark, sf_dir, "corpus", uuid.uuid4().hex)
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        # Whole texts fill a writer's buffer quickly; small row groups keep it small.
+        stage(spark, docs, sf_dir).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from basketlens.llm.language_id import BLOCK, Languages, language, language_report
+from basketlens.llm.language_id import BLOCK, Languages, fit, language, language_report
 
 
 def plain_phrases(text, sample):
@@ -39,3 +39,17 @@ def test_held_out_accuracy_and_odd_texts(spark, sf_mid):
     languages = Languages.learn({"en": ["the and of"]})
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("漢",), ("the",)], "text string").select("text", language(languages, "text").alias("l"))
     assert {r.text: r.l.lang_pred for r in odd.collect()} == {None: "und", "": "und", "12 !?": "und", "漢": "en", "the": "en"}
+
+
+def test_numbers_are_no_letters():
+    names, scores = Languages.learn({"en": ["the and of"]}).name(pa.array(["½ ² 12", "½ a"]))
+    assert names == ["und", "en"] and scores[0] == 0
+
+
+def test_texts_that_open_alike_are_told_apart(spark):
+    rng = random.Random(6)
+    opening = "all rights reserved by the owner of this page and its partners " * 8
+    spoken = {"x": "abcde", "y": "fghij"}
+    rows = [(i, opening + " ".join("".join(rng.choice(spoken["xy"[i % 2]]) for _ in range(5)) for _ in range(300)), "xy"[i % 2]) for i in range(80)]
+    learnt = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert learnt.name(pa.array(["abcde badce", "fghij gjihf"]))[0] == ["x", "y"]

@@ -62,3 +62,9 @@ def test_columns(spark):
     rows = {r.text: r for r in docs.select("text", personal_data("text").alias("found"), redact("text").alias("clean")).collect()}
     assert rows[None].found == rows[""].found == [] and rows[None].clean is None
     assert rows["a@b.co 10.0.0.1"].clean == "[email] [ip]"
+
+
+def test_long_numbers_with_leading_zeros():
+    zeros = "0" * 5000
+    assert [span[:3] for span in find(zeros + ".0.0.1")] == [(1, 0, 5006)]
+    assert find("1" * 5000 + ".0.0.1") == []
