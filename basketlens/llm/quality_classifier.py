@@ -131,7 +131,7 @@ def fit(docs: DataFrame, good: DataFrame, fitted_on: int = FITTED_ON) -> Classif
 
     docs = docs.select("doc_id", "text")
     present = docs.select("doc_id").join(good.select("doc_id").distinct(), "doc_id", "left_semi")
-    trusted, mixed = rows(docs.join(chosen(present).distinct(), "doc_id", "left_semi")), rows(chosen(docs))
+    trusted, mixed = rows(docs.join(F.broadcast(chosen(present).distinct()), "doc_id", "left_semi")), rows(chosen(docs))
     if len(trusted) < 10 or len(mixed) < 20:
         return None
     return minimise(trusted, mixed, estimate_prior(trusted, mixed))
