@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions import codes
-from basketlens.functions.columns import count_when, ratio
+from basketlens.functions.columns import count_when, day_number, ratio
 from basketlens.operators import filters
-from basketlens.sources import tables
+from basketlens.sources import storage, tables
 
 
 def _is(action: int):
@@ -122,6 +122,39 @@ def repeat_share_by_merchant(pairs: DataFrame) -> DataFrame:
     )
 
 
+def buyer_retention_by_month(log: DataFrame) -> DataFrame:
+    """Of the users who first bought in a month, how many bought in that month and
+    in each later one with any purchase. Months are read from the day number."""
+    day = day_number(F.col("time_stamp"))
+    month = F.when((day >= 100) & (day < 1300), F.floor(day / 100).cast("int"))
+    bought = filters.with_action(log, codes.PURCHASE).select("user_id", month.alias("month")).where("month is not null").distinct()
+    bought = bought.join(bought.groupBy("user_id").agg(F.min("month").alias("cohort_month")), "user_id")
+    counts = storage.materialise(bought.groupBy("cohort_month", "month").agg(F.count("*").alias("n_buyers")))
+    sizes = counts.where("month = cohort_month").select("cohort_month", F.col("n_buyers").alias("cohort_size"))
+    # At most twelve months meet twelve cohorts, so that months without buyers get a row too.
+    cells = sizes.join(counts.select("month").distinct(), F.col("month") >= F.col("cohort_month"))
+    n_buyers = F.coalesce("n_buyers", F.lit(0)).cast("bigint")
+    return cells.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "cohort_size", n_buyers.alias("n_buyers"), (n_buyers / F.col("cohort_size")).alias("share")
+    )
+
+
+def promotion_purchase_lead(log: DataFrame) -> DataFrame:
+    """How many calendar days before the sale day buyers first touched what they
+    bought on it (0: never), and how many of these pairs of user and item had been
+    saved to the cart or the favourites. One grouping of the log finds purchases
+    and earlier contacts together."""
+    text = F.when(F.col("time_stamp").rlike(r"\A[0-9]{4}\z"), F.concat(F.lit("2001"), "time_stamp"))
+    lead = F.date_diff(F.lit("2001-11-11").cast("date"), F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"))
+    earlier = F.col("lead") > 0
+    pairs = log.withColumn("lead", lead).groupBy("user_id", "item_id").agg(
+        F.bool_or((F.col("time_stamp") == codes.SALE_DAY) & (F.col("action_type") == codes.PURCHASE)).alias("bought"),
+        F.coalesce(F.max(F.when(earlier, F.col("lead"))), F.lit(0)).alias("lead_days"),
+        F.coalesce(F.bool_or(earlier & F.col("action_type").isin(codes.CART, codes.FAVOURITE)), F.lit(False)).alias("saved"),
+    )
+    return pairs.where("bought").groupBy("lead_days").agg(F.count("*").alias("n_pairs"), count_when(F.col("saved")).alias("n_saved"))
+
+
 # Jobs over an input folder -------------------------------------------------
 
 
@@ -153,6 +186,14 @@ def repeat_share_by_merchant_job(spark: SparkSession, data_dir: str) -> DataFram
     return repeat_share_by_merchant(tables.train_pairs(spark, data_dir))
 
 
+def buyer_retention_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyer_retention_by_month(tables.user_log(spark, data_dir))
+
+
+def promotion_purchase_lead_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotion_purchase_lead(tables.user_log(spark, data_dir))
+
+
 # Checking SQL (DuckDB) over views named after the input tables -------------
 
 SELLER_CONVERSION_SQL = """
@@ -215,3 +256,22 @@ SELECT merchant_id, count(*) AS n_pairs, count(*) FILTER (WHERE label = 1) AS n_
        (count(*) FILTER (WHERE label = 1)) / count(*)::DOUBLE AS repeat_share
 FROM train_pairs GROUP BY merchant_id
 """
+
+BUYER_RETENTION_BY_MONTH_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(floor(TRY_CAST(trim(time_stamp) AS DOUBLE) / 100) AS INTEGER) AS month
+           FROM user_log WHERE action_type = 2 AND regexp_full_match(trim(time_stamp), '[+-]?[0-9]+')),
+     b AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM m WHERE month BETWEEN 1 AND 12),
+     s AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM b GROUP BY cohort_month),
+     n AS (SELECT cohort_month, month, count(*) AS n_buyers FROM b GROUP BY ALL)
+SELECT cohort_month, month, cohort_size, coalesce(n_buyers, 0) AS n_buyers, coalesce(n_buyers, 0) / cohort_size::DOUBLE AS share
+FROM s JOIN (SELECT DISTINCT month FROM b) ON month >= cohort_month LEFT JOIN n USING (cohort_month, month)
+"""
+
+PROMOTION_PURCHASE_LEAD_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, item_id FROM user_log WHERE time_stamp = '1111' AND action_type = 2),
+     contact AS (SELECT user_id, item_id, action_type, date_diff('day', CAST(try_strptime('2001' || time_stamp, '%Y%m%d') AS DATE), DATE '2001-11-11') AS lead
+                 FROM user_log WHERE regexp_full_match(time_stamp, '[0-9]{4}')),
+     pair AS (SELECT b.user_id, b.item_id, coalesce(max(lead), 0) AS lead_days, coalesce(bool_or(action_type IN (1, 3)), false) AS saved
+              FROM bought b LEFT JOIN contact c ON b.user_id = c.user_id AND b.item_id = c.item_id AND lead > 0 GROUP BY ALL)
+SELECT CAST(lead_days AS INTEGER) AS lead_days, count(*) AS n_pairs, count(*) FILTER (WHERE saved) AS n_saved FROM pair GROUP BY lead_days
+"""

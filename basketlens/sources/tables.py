@@ -47,9 +47,11 @@ def read_csv_header(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Reads comma-separated files with a header line.
 
     With a schema, fields are typed on read and an unparsable field becomes
-    NULL; without one, every column is a string and an empty field is NULL.
+    NULL; without one, every column is a string and an empty field is NULL. Every
+    other text is kept exactly, with its spaces, quotes and line breaks.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(header=True, mode="PERMISSIVE", multiLine=schema is None, escape='"')
+    reader = reader.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

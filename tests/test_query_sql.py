@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from basketlens.plans import activity, baskets, demographics, features, model, quality, rankings, storage
+from basketlens.plans import activity, baskets, demographics, features, model, quality, rankings, repairs, storage
 from basketlens.streaming import running
 from tests.conftest import assert_matches_sql, duck_connection
 
@@ -52,6 +52,10 @@ CASES = [
     (features.repeat_buyer_test_matrix, features.REPEAT_BUYER_TEST_MATRIX_SQL),
     (features.repeat_buyer_train_matrix_corrected, features.REPEAT_BUYER_TRAIN_MATRIX_CORRECTED_SQL),
     (features.repeat_buyer_test_matrix_corrected, features.REPEAT_BUYER_TEST_MATRIX_CORRECTED_SQL),
+    (activity.buyer_retention_by_month_job, activity.BUYER_RETENTION_BY_MONTH_SQL),
+    (activity.promotion_purchase_lead_job, activity.PROMOTION_PURCHASE_LEAD_SQL),
+    (repairs.repaired_log, repairs.REPAIRED_LOG_SQL),
+    (repairs.one_profile_per_user_job, repairs.ONE_PROFILE_PER_USER_SQL),
     (baskets.items_also_bought_job, baskets.ITEMS_ALSO_BOUGHT_SQL),
     (model.class_weights_job, model.CLASS_WEIGHTS_SQL),
     (model.categorical_feature_index_job, model.CATEGORICAL_FEATURE_INDEX_SQL),
