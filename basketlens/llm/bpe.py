@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -184,13 +185,13 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
         encoder = docs.sparkSession.sparkContext.broadcast(Encoder(file.read()))
     kind = pa.struct([("tokens", pa.list_(pa.int32())), ("decoded", pa.string())])
 
-    def both_ways(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in ta.passes(texts, PASS_BYTES):
-            ids, counts = encoder.value.encode(part)
-            tokens = ta.lists(pa.array(ids.astype(np.int32)), counts)
-            parts.append(pa.StructArray.from_arrays([tokens, encoder.value.decode(ids, counts).cast(pa.string())], ["tokens", "decoded"]).cast(kind))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Each pass leaves at once, so a worker never holds the tokens of a whole batch.
+        for texts in batches:
+            for part in ta.passes(texts, PASS_BYTES):
+                ids, counts = encoder.value.encode(part)
+                tokens = ta.lists(pa.array(ids.astype(np.int32)), counts)
+                yield pa.StructArray.from_arrays([tokens, encoder.value.decode(ids, counts).cast(pa.string())], ["tokens", "decoded"]).cast(kind)
 
     coded = F.arrow_udf(both_ways, f"struct<tokens:{TOKENS},decoded:string>").asNondeterministic()("text")
     return ta.replace_columns(docs.withColumn("_coded", coded), "_coded", "tokens", "decoded")
