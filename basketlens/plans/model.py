@@ -33,7 +33,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import count_when
+from basketlens.functions.columns import count_when, ratio
 from basketlens.operators import filters
 from basketlens.plans import activity, features
 from basketlens.sources import log_lines, sinks, storage, tables
@@ -74,6 +74,32 @@ def feature_scaling(assembled: DataFrame, fitted_on: DataFrame | None = None) ->
     return assembled.select("user_id", "merchant_id", F.array(*scaled).alias("scaled_features"))
 
 
+def feature_drift(train_matrix: DataFrame, test_matrix: DataFrame) -> DataFrame:
+    """For each feature its mean in both matrices, and the greatest gap between
+    the shares of their rows that lie at or below any one value (0: alike, 1:
+    apart). Without rows in a matrix its mean and the gap are NULL.
+
+    Rows are counted by value first, so the running sums pass over a feature's
+    different values only.
+    """
+    names = features.feature_columns()
+    cells = None
+    for matrix, sides in ((train_matrix, (1, 0)), (test_matrix, (0, 1))):
+        own = filled_features(matrix).select(*names).unpivot([], names, "feature", "value")
+        own = own.select("feature", "value", *(F.lit(n).alias(side) for n, side in zip(sides, ("train", "test"))))
+        cells = own if cells is None else cells.union(own)
+    counts = cells.groupBy("feature", "value").agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
+    whole = Window.partitionBy("feature")
+    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = lambda side: ratio(F.sum(side).over(upto), F.sum(side).over(whole))
+    mean = lambda side: ratio(F.sum(F.col("value") * F.col(side)), F.sum(side))
+    found = counts.withColumn("gap", F.abs(share("train") - share("test"))).groupBy("feature").agg(
+        mean("train").alias("mean_train"), mean("test").alias("mean_test"), F.max("gap").alias("drift")
+    )
+    every = train_matrix.sparkSession.createDataFrame([(name,) for name in names], "feature string")
+    return every.join(found, "feature", "left")
+
+
 def label_zero_share(train: DataFrame) -> float:
     """r: the share of label-0 rows among all training rows (one small
     aggregate; only its single row reaches the Spark driver)."""
@@ -430,6 +456,10 @@ def feature_scaling_test_matrix_job(spark: SparkSession, data_dir: str) -> DataF
     return feature_scaling(assembled_features(test_m), fitted_on=assembled_features(train_m))
 
 
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_drift(*(features.stored_matrix(spark, data_dir, which) for which in ("train", "test")))
+
+
 # Checking SQL (DuckDB) over views named after the input tables -------------
 
 
@@ -490,3 +520,19 @@ SELECT user_id, merchant_id,
 FROM cells JOIN fitted USING (pos)
 GROUP BY rid, user_id, merchant_id
 """
+
+FEATURE_DRIFT_SQL = f"""
+WITH m AS ({_TRAIN_MATRIX}),
+     t AS ({features.REPEAT_BUYER_TEST_MATRIX_SQL}),
+     a AS (SELECT unnest({features.feature_columns()}) AS feature, unnest([{", ".join(_filled_sql_columns())}]) AS x FROM m),
+     b AS (SELECT unnest({features.feature_columns()}) AS feature, unnest([{", ".join(_filled_sql_columns())}]) AS x FROM t),
+     at_most AS (SELECT feature, x, cume_dist() OVER (PARTITION BY feature ORDER BY x) AS share FROM a),
+     at_most_b AS (SELECT feature, x, cume_dist() OVER (PARTITION BY feature ORDER BY x) AS share FROM b),
+     places AS (SELECT feature, x FROM a UNION SELECT feature, x FROM b),
+     gaps AS (SELECT p.feature, abs(coalesce(u.share, 0) - coalesce(v.share, 0)) AS gap FROM places p
+              ASOF LEFT JOIN (SELECT DISTINCT * FROM at_most) u ON p.feature = u.feature AND p.x >= u.x
+              ASOF LEFT JOIN (SELECT DISTINCT * FROM at_most_b) v ON p.feature = v.feature AND p.x >= v.x)
+SELECT feature, (SELECT avg(x) FROM a WHERE a.feature = g.feature) AS mean_train,
+       (SELECT avg(x) FROM b WHERE b.feature = g.feature) AS mean_test, max(gap) AS drift
+FROM gaps g GROUP BY feature
+"""

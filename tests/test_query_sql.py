@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from basketlens.plans import activity, baskets, demographics, features, model, quality, rankings, repairs, storage
+from basketlens.plans import activity, baskets, demographics, features, model, quality, rankings, repairs, sellers, storage
 from basketlens.streaming import running
 from tests.conftest import assert_matches_sql, duck_connection
 
@@ -62,6 +62,9 @@ CASES = [
     (model.assembled_features_job, model.ASSEMBLED_FEATURES_SQL),
     (model.feature_scaling_job, model.FEATURE_SCALING_SQL),
     (model.feature_scaling_test_matrix_job, model.FEATURE_SCALING_TEST_MATRIX_SQL),
+    (model.feature_drift_job, model.FEATURE_DRIFT_SQL),
+    (sellers.promotion_uplift_job, sellers.PROMOTION_UPLIFT_SQL),
+    (sellers.shoppers_lost_to_rivals_job, sellers.SHOPPERS_LOST_TO_RIVALS_SQL),
     (storage.log_by_day_table, storage.LOG_BY_DAY_TABLE_SQL),
     (storage.overwrite_log_with_day, storage.OVERWRITE_LOG_WITH_DAY_SQL),
     (storage.load_log_lines_job, storage.LOAD_LOG_LINES_SQL),
