@@ -145,16 +145,23 @@ def merchant_features(log: DataFrame, train_pairs: DataFrame, merchants: DataFra
     map side down to one row per seller and task. Given ``merchants`` (a
     merchant_id column), rows are produced for those merchants instead and
     that extra scan of the log is skipped.
+
+    Sales of the same thing are summed up before the distinct counts repeat each
+    row, so these grow with what a merchant offers, not with what it sells.
     """
     if merchants is not None:
         sellers = merchants.select("merchant_id").distinct()
     else:
         sellers = log.select(F.col("seller_id").alias("merchant_id")).distinct()
-    sales = (
+    sold = (
         filters.with_action(log, codes.PURCHASE)
-        .groupBy(F.col("seller_id").alias("merchant_id"))
+        .groupBy(F.col("seller_id").alias("merchant_id"), "item_id", "cat_id", "brand_id")
+        .agg(F.count("*").alias("n"))
+    )
+    sales = (
+        sold.groupBy("merchant_id")
         .agg(
-            F.count("*").alias("seller_size"),
+            F.sum("n").alias("seller_size"),
             distinct_with_null(F.col("item_id")).alias("sell_item"),
             distinct_with_null(F.col("cat_id")).alias("sell_cate"),
             distinct_with_null(F.col("brand_id")).alias("sell_brand"),

@@ -59,3 +59,8 @@ def test_no_python_in_report_plans(log, info, build):
 def test_aggregations_combine_partially(log):
     text = plan_text(activity.seller_conversion(log))
     assert "partial_count" in text or "partial_sum" in text
+
+
+def test_sales_are_summed_up_before_rows_are_repeated(spark, sf_small, log):
+    text = plan_text(features.merchant_features(log, tables.train_pairs(spark, sf_small)))
+    assert "Exchange" in text.partition("Expand")[2].partition("FileScan")[0]
