@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 # Text form of an integer: an optional minus sign and digits, nothing else
@@ -74,6 +74,18 @@ def distinct_with_null(value: Column, condition: Column | None = None) -> Column
     return F.count_distinct(wrapped)
 
 
+def value_number(value: str, *keys: str) -> Column:
+    """Numbers the different values of a column within each group of ``keys``
+    from 1, NULL last, so the greatest number is their count (NULL as one).
+
+    Several of these over the same keys, and an aggregation by them, share one
+    shuffle of plain rows. The rows are sorted there, which spills if need be,
+    and none is repeated for each count. For keys with few rows each; where one key
+    holds much of the table, :func:`distinct_with_null` spreads it.
+    """
+    return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last(value)))
+
+
 def format_rank_line(rank: Column, key: Column, count: Column) -> Column:
     """A ranked report line: 排名{rank}:{id},共计{count}次 ("rank R: id, N times in total")."""
     return F.format_string("排名%d:%d,共计%d次", rank, key, count)

@@ -5,9 +5,10 @@ Every feature uses the whole log, with no day filter. The features of a
 grain are fused into as few aggregations as possible (Spark does not merge
 separate grouped aggregates over the same scan), so the log is read once or
 twice per grain instead of once per feature.
-Distinct counts treat NULL as a value and run as Spark's two-level distinct
-aggregation, which spreads a hot merchant over the shuffle by its distinct
-values; no group is ever collected into a set.
+Distinct counts treat NULL as a value. Those per pair number a pair's sorted
+values, so the log is shuffled once. Those per user and merchant run as Spark's
+two-level distinct aggregation, which spreads a hot merchant over the shuffle by
+its distinct values. No group is ever collected into a set.
 
 Two variants exist. The default keeps the established definitions the
 model has always been trained on, quirks included: the period counts have
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions import codes
-from basketlens.functions.columns import count_when, day_number, distinct_with_null, in_period, ratio
+from basketlens.functions.columns import count_when, day_number, distinct_with_null, in_period, ratio, value_number
 from basketlens.operators import filters
 from basketlens.sources import sinks, storage, tables
 
@@ -72,18 +73,21 @@ def pair_features(log: DataFrame, corrected: bool = False) -> DataFrame:
         time2 = in_period(day, before=700)
         time3 = in_period(day, before=1000)
     time4 = in_period(day, after=1000)
+    pair = ("user_id", "seller_id")
+    counted = {f"_{c}": value_number(c, *pair) for c in ("item_id", "cat_id", "time_stamp")}
     return (
-        log.withColumn("_day", day_number(F.col("time_stamp")))
-        .groupBy("user_id", "seller_id")
+        log.withColumns(counted)
+        .withColumn("_day", day_number(F.col("time_stamp")))
+        .groupBy(*pair)
         .agg(
             F.count("*").alias("total_logs"),
             count_when(_is(codes.CLICK)).alias("clicks"),
             count_when(_is(codes.CART)).alias("shopping_carts"),
             count_when(_is(codes.PURCHASE)).alias("purchase_times"),
             count_when(_is(codes.FAVOURITE)).alias("favourite_times"),
-            distinct_with_null(F.col("item_id")).alias("unique_item_ids"),
-            distinct_with_null(F.col("cat_id")).alias("categories"),
-            distinct_with_null(F.col("time_stamp")).alias("browse_days"),
+            F.max("_item_id").cast("long").alias("unique_item_ids"),
+            F.max("_cat_id").cast("long").alias("categories"),
+            F.max("_time_stamp").cast("long").alias("browse_days"),
             count_when(time2).alias("time2"),
             count_when(time3).alias("time3"),
             count_when(time4).alias("time4"),
@@ -322,12 +326,17 @@ def repeat_buyer_test_matrix_corrected(
     return build_matrix(spark, data_dir, "test", True, matrix_path)
 
 
+def _log_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = tables.user_log(spark, data_dir).select("user_id", "seller_id", "item_id", "cat_id", "time_stamp", "action_type")
+    return tables.dealt(log, "user_id", "seller_id")
+
+
 def pair_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_features(tables.user_log(spark, data_dir))
+    return pair_features(_log_by_pair(spark, data_dir))
 
 
 def pair_features_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_features(tables.user_log(spark, data_dir), corrected=True)
+    return pair_features(_log_by_pair(spark, data_dir), corrected=True)
 
 
 def user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,14 @@ def test_aggregations_combine_partially(log):
 def test_sales_are_summed_up_before_rows_are_repeated(spark, sf_small, log):
     text = plan_text(features.merchant_features(log, tables.train_pairs(spark, sf_small)))
     assert "Exchange" in text.partition("Expand")[2].partition("FileScan")[0]
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        features.pair_features,
+    ],
+)
+def test_distinct_counts_per_key_shuffle_each_row_once(log, build):
+    text = plan_text(build(log))
+    assert "Expand" not in text and text.count("Exchange") == 1
