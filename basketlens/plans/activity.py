@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions import codes
-from basketlens.functions.columns import count_when, day_number, ratio
+from basketlens.functions.columns import count_when, day_number, ratio, value_number
 from basketlens.operators import filters
 from basketlens.sources import storage, tables
 
@@ -67,15 +67,18 @@ def item_conversion(log: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
 def user_activity_summary(log: DataFrame) -> DataFrame:
     """Per user over the whole log: events by action, active days (distinct
     non-NULL day texts), and distinct sellers and items touched."""
-    return log.groupBy("user_id").agg(
+    touched = ("time_stamp", "seller_id", "item_id")
+    numbered = log.withColumns({f"_{c}": value_number(c, "user_id") for c in touched})
+    n_values = lambda c: F.coalesce(F.max(F.when(F.col(c).isNotNull(), F.col(f"_{c}"))), F.lit(0)).cast("long")
+    return numbered.groupBy("user_id").agg(
         F.count("*").alias("n_events"),
         count_when(_is(codes.CLICK)).alias("n_clicks"),
         count_when(_is(codes.CART)).alias("n_carts"),
         count_when(_is(codes.PURCHASE)).alias("n_purchases"),
         count_when(_is(codes.FAVOURITE)).alias("n_favourites"),
-        F.count_distinct("time_stamp").alias("n_days"),
-        F.count_distinct("seller_id").alias("n_sellers"),
-        F.count_distinct("item_id").alias("n_items"),
+        n_values("time_stamp").alias("n_days"),
+        n_values("seller_id").alias("n_sellers"),
+        n_values("item_id").alias("n_items"),
     )
 
 
@@ -167,7 +170,8 @@ def item_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_activity_summary(tables.user_log(spark, data_dir))
+    log = tables.user_log(spark, data_dir).select("user_id", "seller_id", "item_id", "time_stamp", "action_type")
+    return user_activity_summary(tables.dealt(log, "user_id"))
 
 
 def daily_action_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,7 @@ def test_sales_are_summed_up_before_rows_are_repeated(spark, sf_small, log):
     [
         features.pair_features,
         lambda log: features.pair_features(log, corrected=True),
+        activity.user_activity_summary,
     ],
 )
 def test_distinct_counts_per_key_shuffle_each_row_once(log, build):
