@@ -201,9 +201,12 @@ def enrich_log_with_profile(log: DataFrame, info: DataFrame) -> DataFrame:
 
 def _restricted_logs(pairs: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The log rows that the pair and the user features of ``pairs`` need, so
-    that only those reach the aggregations."""
-    pair_keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
-    users = pairs.select("user_id").distinct()
+    that only those reach the aggregations.
+
+    The few keys of each partition are hashed and the log passes by them. A merge
+    join would sort the whole log first, as soon as the keys outgrow a broadcast."""
+    pair_keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct().hint("shuffle_hash")
+    users = pairs.select("user_id").distinct().hint("shuffle_hash")
     return log.join(pair_keys, ["user_id", "seller_id"], "left_semi"), log.join(users, "user_id", "left_semi")
 
 

@@ -77,3 +77,10 @@ def test_sales_are_summed_up_before_rows_are_repeated(spark, sf_small, log):
 def test_distinct_counts_per_key_shuffle_each_row_once(log, build):
     text = plan_text(build(log))
     assert "Expand" not in text and text.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("column", ["browse_days"])
+def test_log_is_not_sorted_to_find_listed_pairs(spark, sf_small, log, info, column):
+    matrix = features.train_matrix(log, info, tables.train_pairs(spark, sf_small))
+    joins = [line for line in plan_text(matrix.select(column)).splitlines() if "LeftSemi" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
