@@ -79,7 +79,7 @@ def test_distinct_counts_per_key_shuffle_each_row_once(log, build):
     assert "Expand" not in text and text.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("column", ["browse_days", "categories", "time2", "time3"])
+@pytest.mark.parametrize("column", ["browse_days", "categories", "time2", "time3", "time4"])
 def test_log_is_not_sorted_to_find_listed_pairs(spark, sf_small, log, info, column):
     matrix = features.train_matrix(log, info, tables.train_pairs(spark, sf_small))
     joins = [line for line in plan_text(matrix.select(column)).splitlines() if "LeftSemi" in line]
