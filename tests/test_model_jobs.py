@@ -16,7 +16,7 @@ from basketlens.sources import storage, tables
 @pytest.fixture(scope="module")
 def data_dir(sf_small, scratch) -> str:
     """A copy of the small tables, whose files tests may change."""
-    return shutil.copytree(sf_small, f"{scratch}/{uuid.uuid4().hex}")
+    return shutil.copytree(sf_small, f"{scratch}/{uuid.uuid4().hex}", copy_function=shutil.copyfile)
 
 
 def keys(df):
