@@ -204,10 +204,12 @@ def _restricted_logs(pairs: DataFrame, log: DataFrame) -> tuple[DataFrame, DataF
     that only those reach the aggregations.
 
     The few keys of each partition are hashed and the log passes by them. A merge
-    join would sort the whole log first, as soon as the keys outgrow a broadcast."""
+    join would sort the whole log first, as soon as the keys outgrow a broadcast.
+    A longer log is dealt into more parts, not into larger ones."""
     pair_keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct().hint("shuffle_hash")
     users = pairs.select("user_id").distinct().hint("shuffle_hash")
-    return log.join(pair_keys, ["user_id", "seller_id"], "left_semi"), log.join(users, "user_id", "left_semi")
+    by_pair, by_user = tables.dealt(log, "user_id", "seller_id"), tables.dealt(log, "user_id")
+    return by_pair.join(pair_keys, ["user_id", "seller_id"], "left_semi"), by_user.join(users, "user_id", "left_semi")
 
 
 def feature_matrix(

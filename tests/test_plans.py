@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from basketlens.plans import activity, demographics, features, rankings
@@ -84,3 +86,15 @@ def test_log_is_not_sorted_to_find_listed_pairs(spark, sf_small, log, info, colu
     matrix = features.train_matrix(log, info, tables.train_pairs(spark, sf_small))
     joins = [line for line in plan_text(matrix.select(column)).splitlines() if "LeftSemi" in line]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_a_longer_log_gives_more_parts_not_larger_ones(spark, sf_small, log, info):
+    train = tables.train_pairs(spark, sf_small)
+    for times in (1, 3):
+        longer = log
+        for _ in range(times - 1):
+            longer = longer.unionByName(log)
+        parts = tables.PARTS * times * log.rdd.getNumPartitions()
+        plan = plan_text(features.train_matrix(longer, info, train))
+        for keys in (r"user_id#\d+L?, seller_id#\d+L?", r"user_id#\d+L?"):
+            assert re.search(rf"hashpartitioning\({keys}, {parts}\), REPARTITION_BY_NUM", plan), plan
