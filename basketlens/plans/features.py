@@ -199,17 +199,17 @@ def enrich_log_with_profile(log: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
-def _restricted_logs(pairs: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The log rows that the pair and the user features of ``pairs`` need, so
-    that only those reach the aggregations.
+def _listed_log(pairs: DataFrame, log: DataFrame) -> DataFrame:
+    """The log rows of the listed pairs, so that only those reach the aggregation.
 
     The few keys of each partition are hashed and the log passes by them. A merge
     join would sort the whole log first, as soon as the keys outgrow a broadcast.
-    A longer log is dealt into more parts, not into larger ones."""
-    pair_keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct().hint("shuffle_hash")
-    users = pairs.select("user_id").distinct().hint("shuffle_hash")
-    by_pair, by_user = tables.dealt(log, "user_id", "seller_id"), tables.dealt(log, "user_id")
-    return by_pair.join(pair_keys, ["user_id", "seller_id"], "left_semi"), by_user.join(users, "user_id", "left_semi")
+    The keys are dealt, into more parts for a longer log, and the log follows them.
+    Were the log itself dealt, Spark would look for the pairs before that and
+    shuffle the rows twice."""
+    keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id"))
+    keys = keys.repartition(tables.parts(log), "user_id", "seller_id").hint("shuffle_hash")
+    return log.join(keys, ["user_id", "seller_id"], "left_semi")
 
 
 def feature_matrix(
@@ -228,19 +228,19 @@ def feature_matrix(
     keys. Corrected, a training row's own label is taken out of
     old_customer.
 
-    Pair and user features are computed only for the listed pairs and
-    users (see :func:`_restricted_logs`); merchant features need every sale
-    of the merchant and aggregate all purchase rows, for the listed
+    Pair features are computed only for the listed pairs (see
+    :func:`_listed_log`). User features count the rows of all users where the
+    log is read, so that counts are shuffled and not rows; merchant features need
+    every sale of the merchant and aggregate all purchase rows, for the listed
     merchants only. Four aggregations meet the pairs
     in four left joins; adaptive execution broadcasts whichever side turns
     out small at run time and splits skewed merchants otherwise.
     """
     carried = [c for c in pairs.columns if c not in ("user_id", "merchant_id")]
-    pair_log, user_log = _restricted_logs(pairs, log)
     matrix = (
         pairs.join(profile_features(info), "user_id", "left")
-        .join(pair_features(pair_log, corrected), ["user_id", "merchant_id"], "left")
-        .join(user_features(user_log, corrected), "user_id", "left")
+        .join(pair_features(_listed_log(pairs, log), corrected), ["user_id", "merchant_id"], "left")
+        .join(user_features(log, corrected).repartition(tables.parts(log), "user_id"), "user_id", "left")
         .join(merchant_features(log, train_pairs, merchants=pairs), "merchant_id", "left")
     )
     zero_filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in (*PAIR_FEATURES, *MERCHANT_FEATURES)}

@@ -98,3 +98,18 @@ def test_a_longer_log_gives_more_parts_not_larger_ones(spark, sf_small, log, inf
         plan = plan_text(features.train_matrix(longer, info, train))
         for keys in (r"user_id#\d+L?, seller_id#\d+L?", r"user_id#\d+L?"):
             assert re.search(rf"hashpartitioning\({keys}, {parts}\), REPARTITION_BY_NUM", plan), plan
+
+
+def test_matrix_shuffles_each_log_row_once(spark, sf_small, log, info):
+    """Rows for the pair features once; for the other features, only counts."""
+    plan = plan_text(features.train_matrix(log, info, tables.train_pairs(spark, sf_small)).select("browse_days", "logs_per_purchase"))
+    # The exchanges above each scan of the log, and whether rows are counted before them.
+    above, found = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        if "FileScan" in line and "user_log" in line:
+            nodes = [node for _, node in above]
+            first_count = max(i for i, node in enumerate(nodes) if "partial_" in node)
+            found.append(sum("Exchange" in node for node in nodes[first_count:]))
+    assert sorted(found) == [0, 1], plan
