@@ -172,14 +172,15 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, path: str | None = None, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Adds to ``docs`` (with a column ``text``) the column ``tokens`` with the
     text's ids, and ``decoded`` with the text that they spell.
 
     ``path`` is the tokenizer file, by default the 50k byte-level one in
     TOKENIZER_DIR; the Spark driver reads it. Special tokens in a text are
     encoded as such and none are added. A null text is encoded as an empty one.
-    Columns of the new names are replaced.
+    Columns of the new names are replaced. With fewer ``pass_bytes`` of text in one
+    pass, a worker needs less memory and somewhat more time.
     """
     with open(tokenizer_path(path), encoding="utf-8") as file:
         encoder = docs.sparkSession.sparkContext.broadcast(Encoder(file.read()))
@@ -188,7 +189,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Each pass leaves at once, so a worker never holds the tokens of a whole batch.
         for texts in batches:
-            for part in ta.passes(texts, PASS_BYTES):
+            for part in ta.passes(texts, pass_bytes):
                 ids, counts = encoder.value.encode(part)
                 tokens = ta.lists(pa.array(ids.astype(np.int32)), counts)
                 yield pa.StructArray.from_arrays([tokens, encoder.value.decode(ids, counts).cast(pa.string())], ["tokens", "decoded"]).cast(kind)

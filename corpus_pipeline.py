@@ -46,9 +46,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*text_arrays.columns(docs))
 
 
+#: Text encoded in one pass. Executors still hold memory of the stages before, so this is little.
+ENCODED_BYTES = 1 << 19
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces the text by its tokens."""
-    return bpe.encode(docs).withColumn("n_tokens", F.size("tokens").cast("bigint")).drop("text", "decoded")
+    return bpe.encode(docs, pass_bytes=ENCODED_BYTES).withColumn("n_tokens", F.size("tokens").cast("bigint")).drop("text", "decoded")
 
 
 ROW_GROUP_BYTES = 16 << 20

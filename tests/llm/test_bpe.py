@@ -30,3 +30,8 @@ def test_ids_and_text_match_the_library(spark):
         assert row.tokens == ids, row.text
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
     assert encode(docs.limit(0)).count() == 0
+
+
+def test_small_passes_give_the_same_tokens(spark):
+    docs = spark.createDataFrame([(t,) for t in made_up_texts()], "text string").repartition(2)
+    assert encode(docs, pass_bytes=100).exceptAll(encode(docs)).isEmpty()
